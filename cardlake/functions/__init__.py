@@ -9,7 +9,7 @@ from cardlake.functions.checks import (
 from cardlake.functions.money import (
     dollars, dollars_with_separators, money, month_year_text, month_label,
 )
-from cardlake.functions.periods import date_key, month_key
+from cardlake.functions.periods import date_key, is_calendar_day, month_key
 from cardlake.functions.text import (
     digits_only, format_phone, lower_words, pad_zip, split_camel_case, street_address,
     time_id, title_case_words, with_area_code, year_month,
@@ -18,7 +18,7 @@ from cardlake.functions.text import (
 __all__ = [
     "exact_digits", "five_digit_zip", "ten_digit_phone", "valid_email",
     "dollars", "dollars_with_separators", "money", "month_year_text", "month_label",
-    "date_key", "month_key",
+    "date_key", "is_calendar_day", "month_key",
     "digits_only", "format_phone", "lower_words", "pad_zip", "split_camel_case",
     "street_address", "time_id", "title_case_words", "with_area_code", "year_month",
 ]
