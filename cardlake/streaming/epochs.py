@@ -1,0 +1,40 @@
+"""Micro-batch outputs kept one committed folder per epoch.
+
+``foreachBatch`` may run an epoch again after a failure; an epoch whose folder
+is already committed is skipped, so the sink is exactly-once. Keyed results are
+read back by keeping, per key, the row of the latest epoch (update-mode
+aggregates) or the row with the highest sequence number (edits).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardlake.operators.choose import first_per_key
+from cardlake.sources.store import TableStore
+
+EPOCH = "_epoch"
+
+
+class EpochTable:
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+
+    def write(self, df: DataFrame, epoch_id: int) -> None:
+        batch_id = f"{epoch_id:012d}"
+        if self.store.batch_committed(self.name, batch_id) is None:
+            self.store.append_batch(self.name, batch_id, df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")))
+
+    def read(self, schema: str) -> DataFrame:
+        return self.store.read_batches(self.store.committed_batches(self.name), f"{schema}, {EPOCH} BIGINT")
+
+    def latest(self, schema: str, keys: Sequence[str]) -> DataFrame:
+        """Per key, the row written by the latest epoch."""
+        rows = self.read(schema)
+        cols = [c for c in rows.columns if c != EPOCH]
+        best = first_per_key(rows, list(keys), [-F.col(EPOCH)], [*cols, EPOCH])
+        return best.select(*cols)
