@@ -64,10 +64,11 @@ def _rate_rows(report: str, rate: DataFrame, labels: list[str]) -> DataFrame:
 def loan_reports(applications: DataFrame, tx: DataFrame) -> dict[str, DataFrame]:
     months = analytics.top_months(tx, 3)
     branches = analytics.top_branches_by_type(tx, "Healthcare", 3)
+    approval, rejection = loans.both_segment_rates(applications)
     return {
-        "self_employed_approval": _rate_rows("self_employed_approval", loans.self_employed_approval_rate(applications),
+        "self_employed_approval": _rate_rows("self_employed_approval", approval,
                                              ["approved", "not_approved", "approval_pct"]),
-        "married_male_rejection": _rate_rows("married_male_rejection", loans.married_male_rejection_rate(applications),
+        "married_male_rejection": _rate_rows("married_male_rejection", rejection,
                                              ["rejected", "not_rejected", "rejection_pct"]),
         "top_months": months.select(F.lit("top_months").alias("report"), "rank",
                                     F.col("month_label").alias("group_label"),
