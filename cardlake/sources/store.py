@@ -25,6 +25,14 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _common_table_dir(paths: Sequence[str]) -> str:
+    """The table folder above ``.../batch=<id>/attempt=<id>`` folders."""
+    bases = {p.rstrip("/").rsplit("/batch=", 1)[0] for p in paths}
+    if len(bases) != 1:
+        raise ValueError(f"batch folders of several tables: {sorted(bases)}")
+    return bases.pop()
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -148,10 +156,18 @@ class TableStore:
         return out
 
     def read_batches(self, paths: Sequence[str], schema: str) -> DataFrame:
-        """Read a set of batch folders as one table with the given schema."""
+        """Read a set of batch folders of one table as one table with the given schema.
+
+        The folders share the table folder as their base path, so the
+        ``batch=``/``attempt=`` levels and any partition columns below them
+        are discovered consistently; only the schema's columns are kept.
+        """
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.format("parquet").schema(schema).load(list(paths))
+        base = _common_table_dir(paths)
+        df = self.spark.read.format("parquet").option("basePath", base).schema(schema).load(list(paths))
+        names = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
+        return df.select(*names)
 
     # -- manifests: a published list of folders that together form a table --
     def publish_manifest(self, name: str, paths: Sequence[str]) -> str:
