@@ -11,14 +11,14 @@ from cardlake.functions.money import (
 )
 from cardlake.functions.periods import date_key, is_calendar_day, month_key
 from cardlake.functions.text import (
-    digits_only, format_phone, lower_words, pad_zip, split_camel_case, street_address,
-    time_id, title_case_words, with_area_code, year_month,
+    add_area_code, compose_address, derive_time_id, digits_only, format_phone, lower_words, normalize_phone,
+    pad_zip, split_city_words, title_case_words, year_month,
 )
 
 __all__ = [
     "exact_digits", "five_digit_zip", "ten_digit_phone", "valid_email",
     "dollars", "dollars_with_separators", "money", "month_year_text", "month_label",
     "date_key", "is_calendar_day", "month_key",
-    "digits_only", "format_phone", "lower_words", "pad_zip", "split_camel_case",
-    "street_address", "time_id", "title_case_words", "with_area_code", "year_month",
+    "add_area_code", "compose_address", "derive_time_id", "digits_only", "format_phone", "lower_words",
+    "normalize_phone", "pad_zip", "split_city_words", "title_case_words", "year_month",
 ]

@@ -32,13 +32,18 @@ def digits_only(c: Column | str) -> Column:
     return F.regexp_replace(as_col(c), "[^0-9]", "")
 
 
-def with_area_code(c: Column | str, area_code: str = DEFAULT_AREA_CODE) -> Column:
+def normalize_phone(c: Column | str) -> Column:
+    """A free-text phone as '(AAA)BBB-CCCC' from its digits alone ('202.555.0143' gives '(202)555-0143')."""
+    return format_phone(digits_only(c))
+
+
+def add_area_code(c: Column | str, area_code: str = DEFAULT_AREA_CODE) -> Column:
     """Prefix a seven-character phone with an area code; other values are unchanged."""
     c = as_col(c)
     return F.when(F.length(c) == 7, F.concat(F.lit(area_code), c)).otherwise(c)
 
 
-def time_id(year: Column | str, month: Column | str, day: Column | str) -> Column:
+def derive_time_id(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The 'yyyyMMdd' date key, without a calendar check; NULL when any part is NULL."""
     return F.concat(
         as_col(year).cast("string"),
@@ -64,11 +69,11 @@ def lower_words(c: Column | str) -> Column:
     return F.lower(as_col(c))
 
 
-def street_address(apt: Column | str, street: Column | str) -> Column:
+def compose_address(apt: Column | str, street: Column | str) -> Column:
     """Apartment, one space, street; NULL parts are skipped and both NULL give ''."""
     return F.concat_ws(" ", as_col(apt), as_col(street))
 
 
-def split_camel_case(c: Column | str) -> Column:
+def split_city_words(c: Column | str) -> Column:
     """Put a space between an ASCII lower-case letter and a directly following capital."""
     return F.regexp_replace(as_col(c), "([a-z])([A-Z])", "$1 $2")

@@ -43,8 +43,8 @@ def _value_ok(field: Column, value: Column) -> Column:
 
 
 def _proposed(field: Column, value: Column) -> Column:
-    return (F.when(field == "CUST_PHONE", cf.format_phone(cf.digits_only(value)))
-            .when(field == "CUST_CITY", cf.split_camel_case(value))
+    return (F.when(field == "CUST_PHONE", cf.normalize_phone(value))
+            .when(field == "CUST_CITY", cf.split_city_words(value))
             .otherwise(value))
 
 

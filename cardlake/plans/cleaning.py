@@ -29,24 +29,30 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         "CREDIT_CARD_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE",
         cf.money("TRANSACTION_VALUE").alias("TRANSACTION_VALUE"),
         "TRANSACTION_ID",
-        cf.time_id("YEAR", "MONTH", "DAY").alias("TIMEID"),
+        cf.derive_time_id("YEAR", "MONTH", "DAY").alias("TIMEID"),
         cf.year_month("YEAR", "MONTH").alias("YEAR_MONTH"),
     )
 
 
-def clean_cardholders(raw: DataFrame, area_code: str = DEFAULT_AREA_CODE) -> DataFrame:
+def normalize_names(df: DataFrame) -> DataFrame:
+    """First and last names title-cased per space-separated word, middle names lower-cased."""
+    return df.withColumns({
+        "FIRST_NAME": cf.title_case_words("FIRST_NAME"),
+        "MIDDLE_NAME": cf.lower_words("MIDDLE_NAME"),
+        "LAST_NAME": cf.title_case_words("LAST_NAME"),
+    })
+
+
+def clean_customers(raw: DataFrame, area_code: str = DEFAULT_AREA_CODE) -> DataFrame:
     """Re-case names, compose the street address, lay out phones and split city words."""
-    return raw.select(
-        "SSN",
-        cf.title_case_words("FIRST_NAME").alias("FIRST_NAME"),
-        cf.lower_words("MIDDLE_NAME").alias("MIDDLE_NAME"),
-        cf.title_case_words("LAST_NAME").alias("LAST_NAME"),
+    return normalize_names(raw).select(
+        "SSN", "FIRST_NAME", "MIDDLE_NAME", "LAST_NAME",
         "CREDIT_CARD_NO",
-        cf.split_camel_case("CUST_CITY").alias("CUST_CITY"),
+        cf.split_city_words("CUST_CITY").alias("CUST_CITY"),
         "CUST_STATE", "CUST_COUNTRY", "CUST_ZIP",
-        cf.format_phone(cf.with_area_code("CUST_PHONE", area_code)).alias("CUST_PHONE"),
+        cf.format_phone(cf.add_area_code("CUST_PHONE", area_code)).alias("CUST_PHONE"),
         "CUST_EMAIL", "LAST_UPDATED",
-        cf.street_address("APT_NO", "STREET_NAME").alias("FULL_STREET_ADDRESS"),
+        cf.compose_address("APT_NO", "STREET_NAME").alias("FULL_STREET_ADDRESS"),
     )
 
 
@@ -62,7 +68,7 @@ def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cardholders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned cardholder rows of a source folder, copies kept."""
-    return clean_cardholders(read_source(spark, source_dir, "cardholder_raw"))
+    return clean_customers(read_source(spark, source_dir, "cardholder_raw"))
 
 
 # Reference SQL (DuckDB) for the cleaned tables; other queries build on these.

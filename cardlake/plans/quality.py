@@ -69,7 +69,7 @@ def invalid_transaction_dates(raw: DataFrame) -> DataFrame:
     problem = (F.when(F.col("DAY").isNull() | F.col("MONTH").isNull() | F.col("YEAR").isNull(), F.lit("missing"))
                .when(~real, F.lit("not_a_date")))
     return (raw.select("TRANSACTION_ID", "DAY", "MONTH", "YEAR",
-                       cf.time_id("YEAR", "MONTH", "DAY").alias("TIMEID"), problem.alias("problem"))
+                       cf.derive_time_id("YEAR", "MONTH", "DAY").alias("TIMEID"), problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
 
 

@@ -128,6 +128,17 @@ class TableStore:
         path = self.latest(name)
         return None if path is None else self.read_path(path, schema)
 
+    def register_view(self, name: str, view: str | None = None, schema: str | None = None) -> DataFrame | None:
+        """Point a temporary view at the newest committed snapshot, so SQL sees the current table.
+
+        Re-running it after a new snapshot repoints the view; readers of the old
+        view keep their snapshot.
+        """
+        df = self.read(name, schema)
+        if df is not None:
+            df.createOrReplaceTempView(view or name.replace("/", "_"))
+        return df
+
     # -- appended tables: one committed folder per batch --
     def append_batch(self, name: str, batch_id: str, df: DataFrame,
                      partition_by: Sequence[str] = ()) -> str:

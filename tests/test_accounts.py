@@ -18,7 +18,7 @@ EDITS = "CHANGE_SEQ bigint, SSN bigint, FIELD string, NEW_VALUE string, SUBMITTE
 
 
 def holders(spark):
-    return cleaning.clean_cardholders(spark.createDataFrame([
+    return cleaning.clean_customers(spark.createDataFrame([
         (1, "ana", "x", "lee", "4000000000000001", "1", "Elm", "Salem", "OR", "US", "97301", "5550001",
          "a@x.io", T(2020, 1, 1)),
         (1, "ana", "x", "lee", "4000000000000002", "1", "Elm", "Salem", "OR", "US", "97301", "5550001",

@@ -26,13 +26,13 @@ def test_format_phone(spark):
 
 def test_area_code_then_layout(spark):
     def fn(c):
-        return cf.format_phone(cf.with_area_code(c))
+        return cf.format_phone(cf.add_area_code(c))
     assert one_col(spark, ["5550143", "2025550143", None], fn) == ["(614)555-0143", "(202)555-0143", None]
 
 
-def test_time_id_and_month(spark):
+def test_derive_time_id_and_month(spark):
     df = spark.createDataFrame([(2018, 7, 5), (2018, 2, 30), (2018, None, 5), (2019, 12, 31)], "y int, m int, d int")
-    rows = df.select(cf.time_id("y", "m", "d"), cf.year_month("y", "m")).collect()
+    rows = df.select(cf.derive_time_id("y", "m", "d"), cf.year_month("y", "m")).collect()
     assert [tuple(r) for r in rows] == [("20180705", 201807), ("20180230", 201802), (None, None), ("20191231", 201912)]
 
 
@@ -43,14 +43,19 @@ def test_title_case_words(spark):
 
 def test_street_address(spark):
     df = spark.createDataFrame([("12", "Elm"), (None, "Elm"), (None, None)], "a string, s string")
-    assert [r[0] for r in df.select(cf.street_address("a", "s")).collect()] == ["12 Elm", "Elm", ""]
+    assert [r[0] for r in df.select(cf.compose_address("a", "s")).collect()] == ["12 Elm", "Elm", ""]
 
 
 def test_split_camel_case(spark):
-    assert one_col(spark, ["SanLuisObispo", "McAllen", "NYC", "New Haven", None], cf.split_camel_case) == \
+    assert one_col(spark, ["SanLuisObispo", "McAllen", "NYC", "New Haven", None], cf.split_city_words) == \
         ["San Luis Obispo", "Mc Allen", "NYC", "New Haven", None]
 
 
+def test_normalize_phone(spark):
+    assert one_col(spark, ["202.555.0143", "(202) 555-0143 ", None], cf.normalize_phone) == \
+        ["(202)555-0143", "(202)555-0143", None]
+
+
 def test_contact_checks(spark):
     assert one_col(spark, ["202.555.0143", "+1 202 555 0143", None, "(202)555-0143"], cf.ten_digit_phone) == \
         [True, False, False, True]
@@ -102,7 +107,7 @@ def test_clean_cardholders_layout(spark):
         "SSN bigint, FIRST_NAME string, MIDDLE_NAME string, LAST_NAME string, CREDIT_CARD_NO string, "
         "APT_NO string, STREET_NAME string, CUST_CITY string, CUST_STATE string, CUST_COUNTRY string, "
         "CUST_ZIP string, CUST_PHONE string, CUST_EMAIL string, LAST_UPDATED timestamp")
-    r = cleaning.clean_cardholders(raw).first()
+    r = cleaning.clean_customers(raw).first()
     assert (r.FIRST_NAME, r.MIDDLE_NAME, r.LAST_NAME) == ("Jo Ann", "marie", "O'leyta")
     assert (r.CUST_CITY, r.CUST_ZIP, r.CUST_PHONE, r.FULL_STREET_ADDRESS) == ("Mc Allen", "2100", "(614)555-0143",
                                                                               "Elm St")

@@ -89,6 +89,8 @@ def test_store_ignores_unfinished_writes(spark, warehouse):
     assert warehouse.latest("t") == first and warehouse.read("t").count() == 3
     second = warehouse.replace("t", spark.range(5))
     assert warehouse.read("t").count() == 5 and first in warehouse.versions("t") and second in warehouse.versions("t")
+    warehouse.register_view("t", "current_t")
+    assert spark.sql("SELECT count(*) FROM current_t").first()[0] == 5
 
 
 def test_resumable_load_stops_then_resumes(spark, sf001, tmp_path, warehouse):
