@@ -71,7 +71,7 @@ def cardholders(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_customers(read_source(spark, source_dir, "cardholder_raw"))
 
 
-# Reference SQL (DuckDB) for the cleaned tables; other queries build on these.
+# Expected-result SQL (DuckDB) for the cleaned tables, used by the tests; other queries build on these.
 CLEAN_BRANCHES_SQL = """
 SELECT BRANCH_CODE, BRANCH_NAME, BRANCH_STREET, BRANCH_CITY, BRANCH_STATE,
        lpad(BRANCH_ZIP, 5, '0') AS BRANCH_ZIP,
