@@ -86,10 +86,14 @@ def top_customers_by_spend(tx: DataFrame, customers: DataFrame, k: int = 10) ->
                        cf.dollars_with_separators("total").alias("amount_label"))
 
 
+def masked_label():
+    """'****' + last four card characters + line feed + full name; NULL when the name is NULL."""
+    return F.concat(F.lit("****"), F.right(F.col("CREDIT_CARD_NO"), F.lit(4)), F.lit("\n"), F.col("full_name"))
+
+
 def masked_card_labels(top: DataFrame) -> DataFrame:
-    """'****' + last four card characters + line feed + full name, per rank."""
-    label = F.concat(F.lit("****"), F.right(F.col("CREDIT_CARD_NO"), F.lit(4)), F.lit("\n"), F.col("full_name"))
-    return top.select("rank", label.alias("label"))
+    """The chart label of every top spender, per rank."""
+    return top.select("rank", masked_label().alias("label"))
 
 
 def top_months(tx: DataFrame, k: int = 3) -> DataFrame:

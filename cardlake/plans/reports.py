@@ -16,20 +16,26 @@ CARD_REPORT_SCHEMA = "report STRING, rank INT, group_label STRING, value DECIMAL
 LOAN_REPORT_SCHEMA = "report STRING, rank INT, group_label STRING, value DOUBLE"
 
 
-def _save_all(store: TableStore, reports: dict[str, DataFrame], schema: str) -> DataFrame:
-    paths = [store.replace(f"reports/{name}", df) for name, df in reports.items()]
-    out = None
-    for path in paths:
-        part = store.read_path(path, schema)
-        out = part if out is None else out.unionByName(part)
-    return out
+def _save_all(store: TableStore, reports: dict[str, DataFrame], schema: str, stage: str) -> DataFrame:
+    """Compute every report in one job, then save each as its own table; returns all rows.
+
+    The union is written once, so inputs shared by several reports are scanned
+    once (Spark reuses their identical exchanges); each report table is then
+    split from the small staged result.
+    """
+    union = None
+    for df in reports.values():
+        union = df if union is None else union.unionByName(df)
+    staged = store.read_path(store.replace(f"reports/{stage}", union), schema)
+    for name in reports:
+        store.replace(f"reports/{name}", staged.where(F.col("report") == name))
+    return staged
 
 
 def card_reports(tx: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     types = analytics.transaction_type_counts(tx)
     states = analytics.top_states(customers, 10)
     top = analytics.top_customers_by_spend(tx, customers, 10)
-    labels = analytics.masked_card_labels(top)
     money = "decimal(18,2)"
     return {
         "transaction_types": types.select(F.lit("transaction_types").alias("report"), "rank",
@@ -38,9 +44,9 @@ def card_reports(tx: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
         "top_states": states.select(F.lit("top_states").alias("report"), "rank",
                                     F.col("CUST_STATE").alias("group_label"),
                                     F.col("customer_count").cast(money).alias("value")),
-        "top_customers": top.join(labels, "rank").select(F.lit("top_customers").alias("report"), "rank",
-                                                         F.col("label").alias("group_label"),
-                                                         F.col("total").cast(money).alias("value")),
+        "top_customers": top.select(F.lit("top_customers").alias("report"), "rank",
+                                    analytics.masked_label().alias("group_label"),
+                                    F.col("total").cast(money).alias("value")),
     }
 
 
@@ -51,7 +57,7 @@ def card_analysis_reports(spark: SparkSession, source_dir: str, store: TableStor
     customers = cleaning.cardholders(spark, source_dir)
     store.replace("reports/distinct_transaction_types", analytics.distinct_transaction_types(tx))
     store.replace("reports/distinct_states", analytics.distinct_states(customers))
-    return _save_all(store, card_reports(tx, customers), CARD_REPORT_SCHEMA)
+    return _save_all(store, card_reports(tx, customers), CARD_REPORT_SCHEMA, "card_analysis")
 
 
 def _rate_rows(report: str, rate: DataFrame, labels: list[str]) -> DataFrame:
@@ -84,7 +90,7 @@ def loan_analysis_reports(spark: SparkSession, source_dir: str, store: TableStor
     """Approval, rejection, top-month and top-healthcare-branch reports, each saved."""
     store = store or TableStore.for_source(spark, source_dir)
     return _save_all(store, loan_reports(loans.loans(spark, source_dir), cleaning.transactions(spark, source_dir)),
-                     LOAN_REPORT_SCHEMA)
+                     LOAN_REPORT_SCHEMA, "loan_analysis")
 
 
 def _card_sql() -> str:
