@@ -62,18 +62,33 @@ def source_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(spark.read.format("parquet").load(path).inputFiles())
 
 
-def merge_transaction_batches(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Merge the raw transaction source into the merged table, one batch per source file."""
+# Source files per batch or chunk: enough that each is one sizeable Spark job,
+# few enough that a stop loses little work.
+FILES_PER_BATCH = 64
+
+
+def file_groups(files: Sequence[str], per_group: int) -> list[list[str]]:
+    files = sorted(files)
+    return [files[i:i + per_group] for i in range(0, len(files), per_group)]
+
+
+def merge_transaction_batches(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Merge the raw transaction source into the merged table, one batch per group of source files.
+
+    A batch is named by its files, so merging the same files again is skipped
+    outright, and a replay under another name adds no rows.
+    """
     store = store or TableStore.for_source(spark, source_dir)
     merged = None
-    for f in source_files(spark, source_path(source_dir, "card_txn_raw")):
-        batch = clean_transactions(spark.read.schema(schemas.RAW_TRANSACTION).parquet(f))
-        merged = merge_batch(store, batch, _tag([f]))
+    for group in file_groups(source_files(spark, source_path(source_dir, "card_txn_raw")), files_per_batch):
+        batch = clean_transactions(spark.read.schema(schemas.RAW_TRANSACTION).parquet(*group))
+        merged = merge_batch(store, batch, _tag(group))
     return merged if merged is not None else spark.createDataFrame([], TX_SCHEMA)
 
 
-def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore, files_per_chunk: int = 1,
-                   max_chunks: int | None = None) -> DataFrame | None:
+def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore,
+                   files_per_chunk: int = FILES_PER_BATCH, max_chunks: int | None = None) -> DataFrame | None:
     """Load cleaned transactions from ``files``, resuming after the chunks already committed.
 
     Returns the published table, or None when this run stopped (``max_chunks``)
@@ -81,9 +96,9 @@ def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore,
     so every restart of the same load sees the same chunks.
     """
     files = sorted(files)
-    load_id = _tag(files)
+    load_id = _tag(files + [str(files_per_chunk)])
     table = f"{RESUMABLE_TABLE}/load={load_id}"
-    chunks = [files[i:i + files_per_chunk] for i in range(0, len(files), files_per_chunk)]
+    chunks = file_groups(files, files_per_chunk)
     written = 0
     for n, chunk in enumerate(chunks):
         chunk_id = f"{n:06d}"

@@ -47,9 +47,8 @@ def stream_profile_edits(spark: SparkSession, source_dir: str, store: TableStore
              .option("checkpointLocation", checkpoint_dir(store, "profile_edits"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    rows = values.read(VALUES_SCHEMA).drop("_epoch")
-    return first_per_key(rows, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")]).select(
-        "SSN", "FIELD", "value", "CHANGE_SEQ", "SUBMITTED_AT")
+    current = values.compact(VALUES_SCHEMA, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")])
+    return current.select("SSN", "FIELD", "value", "CHANGE_SEQ", "SUBMITTED_AT")
 
 
 def _sql() -> str:

@@ -1,40 +1,80 @@
-"""Micro-batch outputs kept one committed folder per epoch.
+"""Micro-batch outputs kept one committed folder per epoch, with compaction.
 
 ``foreachBatch`` may run an epoch again after a failure; an epoch whose folder
 is already committed is skipped, so the sink is exactly-once. Keyed results are
 read back by keeping, per key, the row of the latest epoch (update-mode
 aggregates) or the row with the highest sequence number (edits).
+
+``compact`` writes that current result as a snapshot, marked with the last
+epoch it covers; later reads combine the snapshot with the newer epochs only,
+so reading stays proportional to the result, not to the stream's history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.choose import first_per_key
 from cardlake.sources.store import TableStore
 
 EPOCH = "_epoch"
+THROUGH = "_THROUGH_EPOCH"
+
+
+def _epoch_of(path: str) -> int:
+    return int(path.rstrip("/").rsplit("/batch=", 1)[1].split("/", 1)[0])
 
 
 class EpochTable:
     def __init__(self, store: TableStore, name: str):
         self.store = store
         self.name = name
+        self.compacted = f"{name}/compacted"
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
         batch_id = f"{epoch_id:012d}"
         if self.store.batch_committed(self.name, batch_id) is None:
             self.store.append_batch(self.name, batch_id, df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")))
 
-    def read(self, schema: str) -> DataFrame:
-        return self.store.read_batches(self.store.committed_batches(self.name), f"{schema}, {EPOCH} BIGINT")
+    def _base(self, schema: str) -> tuple[int, DataFrame | None]:
+        path = self.store.latest(self.compacted)
+        if path is None:
+            return -1, None
+        through = self.store.read_text(f"{path}/{THROUGH}")
+        df = self.store.read_path(path, f"{schema}, {EPOCH} BIGINT")
+        return (int(through) if through else -1), df
+
+    def rows(self, schema: str) -> DataFrame:
+        """The compacted snapshot (if any) and every epoch after it."""
+        through, base = self._base(schema)
+        newer = [p for p in self.store.committed_batches(self.name) if _epoch_of(p) > through]
+        rows = self.store.read_batches(newer, f"{schema}, {EPOCH} BIGINT")
+        return rows if base is None else base.unionByName(rows)
 
-    def latest(self, schema: str, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row written by the latest epoch."""
-        rows = self.read(schema)
+    def latest(self, schema: str, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
+        """Per key, the row of the latest epoch, or the first under ``order`` when given."""
+        rows = self.rows(schema)
         cols = [c for c in rows.columns if c != EPOCH]
-        best = first_per_key(rows, list(keys), [-F.col(EPOCH)], [*cols, EPOCH])
+        best = first_per_key(rows, list(keys), list(order) if order else [-F.col(EPOCH)], [*cols, EPOCH])
         return best.select(*cols)
+
+    def compact(self, schema: str, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
+        """Write the current result as a snapshot covering every committed epoch, and return it."""
+        through, base = self._base(schema)
+        epochs = [_epoch_of(p) for p in self.store.committed_batches(self.name)]
+        newest = max(epochs, default=-1)
+        if base is not None and newest <= through:
+            return base.drop(EPOCH)
+        rows = self.rows(schema)
+        cols = [c for c in rows.columns if c != EPOCH]
+        best = first_per_key(rows, list(keys), list(order) if order else [-F.col(EPOCH)], [*cols, EPOCH])
+        path = self.store.replace(self.compacted, best)
+        self.store.write_text(f"{path}/{THROUGH}", str(newest))
+        return self.store.read_path(path, f"{schema}, {EPOCH} BIGINT").drop(EPOCH)
+
+    def read(self, schema: str) -> DataFrame:
+        """Every committed epoch's rows, with their epoch."""
+        return self.store.read_batches(self.store.committed_batches(self.name), f"{schema}, {EPOCH} BIGINT")

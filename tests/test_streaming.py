@@ -53,3 +53,17 @@ def test_profile_edits_stream_matches_batch(spark, sf001, tmp_path, warehouse):
                                               cleaning.cardholders(spark, sf001))).collect()
     expected = {(r.SSN, f[len("_new_"):]): r[f] for r in per_ssn for f in r.asDict() if f.startswith("_new_") and r[f]}
     assert {(r.SSN, r.FIELD): r.value for r in got.collect()} == expected
+
+
+def test_epoch_table_compaction(spark, warehouse):
+    from cardlake.streaming.epochs import EpochTable
+    schema = "k string, v bigint"
+    t = EpochTable(warehouse, "s/agg")
+    t.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    t.write(spark.createDataFrame([("a", 2)], schema), 1)
+    t.write(spark.createDataFrame([("a", 9)], schema), 1)  # a replayed epoch is skipped
+    assert sorted(map(tuple, t.compact(schema, ["k"]).collect())) == [("a", 2), ("b", 1)]
+    t.write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    assert sorted(map(tuple, t.latest(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
+    assert sorted(map(tuple, t.compact(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
+    assert t.rows(schema).count() == 3
