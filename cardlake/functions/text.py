@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions._col import as_col
 
+# Area code put in front of seven-character customer phones.
 DEFAULT_AREA_CODE = "614"
 
 
