@@ -58,7 +58,7 @@ def bill_statements(transactions: DataFrame) -> DataFrame:
         "\n",
         F.concat(F.lit("Card: "), F.col("CREDIT_CARD_NO")),
         F.concat(F.lit("Month: "), cf.month_year_text("YEAR_MONTH")),
-        F.concat(F.lit("Total: "), F.coalesce(F.col("total_text"), F.lit("$0.00"))),
+        F.concat(F.lit("Total: "), F.coalesce(F.col("total_text"), F.lit("-"))),
     )
     body = F.array_join(F.transform("lines", lambda x: F.concat_ws(
         "  ", x["TRANSACTION_ID"].cast("string"), F.coalesce(x["TIMEID"], F.lit("-")),
