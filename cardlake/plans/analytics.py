@@ -187,6 +187,47 @@ def transactions_enriched(tx: DataFrame, branches: DataFrame, customers: DataFra
                     "full_name"))
 
 
+def branch_monthly_activity(tx: DataFrame) -> DataFrame:
+    """Per branch (NULL its own group) and month: rows, distinct cards, value and share of the month's value.
+
+    The distinct-card count is exact; Spark groups by (branch, month, card)
+    first, so a busy branch is combined map-side before the final count.
+    """
+    per_branch = (tx.where(F.col("YEAR_MONTH").isNotNull())
+                  .groupBy("BRANCH_CODE", "YEAR_MONTH")
+                  .agg(F.count(F.lit(1)).alias("transaction_count"),
+                       F.count_distinct("CREDIT_CARD_NO").alias("distinct_cards"),
+                       F.sum("TRANSACTION_VALUE").cast("decimal(18,2)").alias("total_value")))
+    month_total = F.sum("total_value").over(Window.partitionBy("YEAR_MONTH"))
+    share = F.when(month_total != 0, F.col("total_value").cast("double") / month_total.cast("double"))
+    return per_branch.select("BRANCH_CODE", "YEAR_MONTH", "transaction_count", "distinct_cards", "total_value",
+                             share.alias("share_of_month"))
+
+
+# A day is unusual when its spend reaches this multiple of the card's usual day, and at least this amount.
+ALERT_RATIO = 3.0
+ALERT_MINIMUM = 500
+
+
+def card_spend_alerts(tx: DataFrame, ratio: float = ALERT_RATIO, minimum: float = ALERT_MINIMUM) -> DataFrame:
+    """Card days whose spend is far above the card's usual daily spend.
+
+    Copies of a transaction count once. A card's usual day is the average
+    total of its days with spending; a window over one card's days holds at
+    most one row per calendar day, however busy the card.
+    """
+    days = (tx.dropDuplicates(["TRANSACTION_ID"]).where(F.col("TIMEID").isNotNull())
+            .groupBy("CREDIT_CARD_NO", "TIMEID")
+            .agg(F.count(F.lit(1)).alias("txn_count"),
+                 F.sum("TRANSACTION_VALUE").cast("decimal(18,2)").alias("day_total")))
+    usual = F.avg(F.col("day_total").cast("double")).over(Window.partitionBy("CREDIT_CARD_NO"))
+    scored = days.withColumn("usual_day", usual)
+    ratio_col = F.when(F.col("usual_day") > 0, F.col("day_total").cast("double") / F.col("usual_day"))
+    return (scored.withColumn("ratio", ratio_col)
+            .where((F.col("ratio") >= ratio) & (F.col("day_total") >= minimum))
+            .select("CREDIT_CARD_NO", "TIMEID", "txn_count", "day_total", "usual_day", "ratio"))
+
+
 # -- jobs over a source folder --
 
 def transaction_type_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,6 +281,14 @@ def customer_spend_summary_job(spark: SparkSession, source_dir: str) -> DataFram
                                   read_source(spark, source_dir, "cardholder_raw"))
 
 
+def branch_monthly_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return branch_monthly_activity(cleaning.transactions(spark, source_dir))
+
+
+def card_spend_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return card_spend_alerts(cleaning.transactions(spark, source_dir))
+
+
 def transactions_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return transactions_enriched(cleaning.transactions(spark, source_dir), cleaning.branches(spark, source_dir),
                                  cleaning.cardholders(spark, source_dir))
@@ -350,3 +399,23 @@ c AS (SELECT SSN, CUST_STATE, LAST_NAME || ' ' || MIDDLE_NAME || ' ' || FIRST_NA
 SELECT t.*, b.BRANCH_STATE, b.BRANCH_ZIP, c.CUST_STATE, c.full_name
 FROM {_TX} t LEFT JOIN b ON t.BRANCH_CODE = b.BRANCH_CODE LEFT JOIN c ON t.CUST_SSN = c.SSN
 """
+
+BRANCH_MONTHLY_ACTIVITY_SQL = f"""
+SELECT BRANCH_CODE, YEAR_MONTH, transaction_count, distinct_cards, total_value,
+       CASE WHEN sum(total_value) OVER (PARTITION BY YEAR_MONTH) <> 0
+            THEN CAST(total_value AS DOUBLE) / CAST(sum(total_value) OVER (PARTITION BY YEAR_MONTH) AS DOUBLE)
+       END AS share_of_month
+FROM (SELECT BRANCH_CODE, YEAR_MONTH, count(*) AS transaction_count, count(DISTINCT CREDIT_CARD_NO) AS distinct_cards,
+             CAST(sum(TRANSACTION_VALUE) AS DECIMAL(18,2)) AS total_value
+      FROM {_TX} WHERE YEAR_MONTH IS NOT NULL GROUP BY BRANCH_CODE, YEAR_MONTH)
+"""
+
+CARD_SPEND_ALERTS_SQL = f"""
+SELECT CREDIT_CARD_NO, TIMEID, txn_count, day_total, usual_day, CAST(day_total AS DOUBLE) / usual_day AS ratio
+FROM (SELECT *, avg(CAST(day_total AS DOUBLE)) OVER (PARTITION BY CREDIT_CARD_NO) AS usual_day
+      FROM (SELECT CREDIT_CARD_NO, TIMEID, count(*) AS txn_count,
+                   CAST(sum(TRANSACTION_VALUE) AS DECIMAL(18,2)) AS day_total
+            FROM (SELECT * FROM {_TX} QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY CREDIT_CARD_NO) = 1)
+            WHERE TIMEID IS NOT NULL GROUP BY CREDIT_CARD_NO, TIMEID))
+WHERE usual_day > 0 AND CAST(day_total AS DOUBLE) / usual_day >= 3.0 AND day_total >= 500
+"""
