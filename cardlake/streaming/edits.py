@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardlake import schemas
 from cardlake.operators.choose import first_per_key
@@ -19,19 +20,19 @@ from cardlake.sources.store import TableStore
 from cardlake.sources.tables import source_path
 from cardlake.streaming.epochs import EpochTable
 from cardlake.streaming.sources import read_stream
-from cardlake.streaming.transactions import checkpoint_dir
+from cardlake.streaming.transactions import RUN_TO_END, checkpoint_dir
 
 VALUES_SCHEMA = "SSN BIGINT, FIELD STRING, value STRING, CHANGE_SEQ BIGINT, SUBMITTED_AT TIMESTAMP"
 REFUSED_SCHEMA = "CHANGE_SEQ BIGINT, SSN BIGINT, FIELD STRING, NEW_VALUE STRING, status STRING"
+VALUES_TABLE = "stream/profile_edit_values"
+REFUSED_TABLE = "stream/profile_edit_refused"
 
 
-def stream_profile_edits(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply the profile-edit stream; returns the latest accepted value per (SSN, FIELD)."""
-    store = store or TableStore.for_source(spark, source_dir)
-    customers = cleaning.cardholders(spark, source_dir)
-    values = EpochTable(store, "stream/profile_edit_values")
-    refused = EpochTable(store, "stream/profile_edit_refused")
+def start_profile_edits(spark: SparkSession, edits_path: str, customers: DataFrame, store: TableStore,
+                        trigger: dict = RUN_TO_END, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start applying the edit files under ``edits_path`` against the cleaned ``customers``."""
+    values = EpochTable(store, VALUES_TABLE)
+    refused = EpochTable(store, REFUSED_TABLE)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         preview = preview_changes(batch, customers).join(
@@ -42,15 +43,32 @@ def stream_profile_edits(spark: SparkSession, source_dir: str, store: TableStore
             "SSN", "FIELD", F.col("proposed_value").alias("value"), "CHANGE_SEQ", "SUBMITTED_AT")
         values.write(first_per_key(accepted, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")]), epoch)
 
-    edits = read_stream(spark, source_path(source_dir, "profile_edits"), schemas.PROFILE_EDIT, max_files_per_trigger)
-    query = (edits.writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", checkpoint_dir(store, "profile_edits"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    current = values.compact(VALUES_SCHEMA, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")])
+    edits = read_stream(spark, edits_path, schemas.PROFILE_EDIT, max_files_per_trigger)
+    return (edits.writeStream.foreachBatch(apply_batch)
+            .option("checkpointLocation", checkpoint_dir(store, "profile_edits"))
+            .trigger(**trigger).start())
+
+
+def current_profile_values(store: TableStore) -> DataFrame:
+    """The latest accepted value per (SSN, FIELD) as of the last committed micro-batch."""
+    current = EpochTable(store, VALUES_TABLE).compact(VALUES_SCHEMA, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")])
     return current.select("SSN", "FIELD", "value", "CHANGE_SEQ", "SUBMITTED_AT")
 
 
+def refused_edits(store: TableStore) -> DataFrame:
+    """Every refused edit with its status."""
+    return EpochTable(store, REFUSED_TABLE).read(REFUSED_SCHEMA).drop("_epoch")
+
+
+def stream_profile_edits(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply every edit that has arrived; returns the latest accepted value per (SSN, FIELD)."""
+    store = store or TableStore.for_source(spark, source_dir)
+    start_profile_edits(spark, source_path(source_dir, "profile_edits"), cleaning.cardholders(spark, source_dir),
+                        store, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return current_profile_values(store)
+
+
 def _sql() -> str:
     from cardlake.plans.accounts import PREVIEW_CUSTOMER_CHANGES_SQL
     return f"""

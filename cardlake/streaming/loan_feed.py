@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardlake import schemas
 from cardlake.sources import loan_feed
@@ -17,20 +18,22 @@ from cardlake.sources.store import TableStore
 from cardlake.sources.tables import source_path
 from cardlake.streaming.epochs import EpochTable
 from cardlake.streaming.sources import read_stream
-from cardlake.streaming.transactions import checkpoint_dir
+from cardlake.streaming.transactions import RUN_TO_END, checkpoint_dir
 
 FETCH_SCHEMA = "FETCH_ID BIGINT, PAGE_URL STRING, FETCHED_AT TIMESTAMP"
 OBJECT_SCHEMA = "FETCH_ID BIGINT, " + schemas.LOAN_APPLICATION
 QUARANTINE_SCHEMA = "FETCH_ID BIGINT, PAGE_URL STRING, reason STRING, Application_ID STRING"
+FETCHES_TABLE = "stream/loan_fetches"
+OBJECTS_TABLE = "stream/loan_objects"
+QUARANTINE_TABLE = "stream/loan_quarantine"
 
 
-def stream_loan_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load the feed-page stream; returns the current loan applications."""
-    store = store or TableStore.for_source(spark, source_dir)
-    fetches = EpochTable(store, "stream/loan_fetches")
-    objects = EpochTable(store, "stream/loan_objects")
-    quarantine = EpochTable(store, "stream/loan_quarantine")
+def start_loan_feed(spark: SparkSession, pages_path: str, store: TableStore, trigger: dict = RUN_TO_END,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start loading the feed-page files under ``pages_path``."""
+    fetches = EpochTable(store, FETCHES_TABLE)
+    objects = EpochTable(store, OBJECTS_TABLE)
+    quarantine = EpochTable(store, QUARANTINE_TABLE)
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
         classified = loan_feed.classify_fetches(batch)
@@ -44,13 +47,25 @@ def stream_loan_feed(spark: SparkSession, source_dir: str, store: TableStore | N
                          .select("FETCH_ID", "PAGE_URL", F.lit("bad_value").alias("reason"), "Application_ID")),
             epoch)
 
-    pages = read_stream(spark, source_path(source_dir, "loan_feed_pages"), schemas.LOAN_FEED_PAGE,
-                        max_files_per_trigger)
-    query = (pages.writeStream.foreachBatch(load_batch)
-             .option("checkpointLocation", checkpoint_dir(store, "loan_feed"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    counted = (fetches.read(FETCH_SCHEMA).groupBy("PAGE_URL")
+    pages = read_stream(spark, pages_path, schemas.LOAN_FEED_PAGE, max_files_per_trigger)
+    return (pages.writeStream.foreachBatch(load_batch)
+            .option("checkpointLocation", checkpoint_dir(store, "loan_feed"))
+            .trigger(**trigger).start())
+
+
+def current_loans(store: TableStore) -> DataFrame:
+    """Per page, the applications of its latest usable fetch, as of the last committed micro-batch."""
+    counted = (EpochTable(store, FETCHES_TABLE).read(FETCH_SCHEMA).groupBy("PAGE_URL")
                .agg(F.max(F.struct("FETCHED_AT", "FETCH_ID")).alias("best"))
                .select(F.col("best.FETCH_ID").alias("FETCH_ID")))
-    return objects.read(OBJECT_SCHEMA).join(counted, "FETCH_ID", "left_semi").select(*schemas.LOAN_COLUMNS)
+    objects = EpochTable(store, OBJECTS_TABLE).read(OBJECT_SCHEMA)
+    return objects.join(counted, "FETCH_ID", "left_semi").select(*schemas.LOAN_COLUMNS)
+
+
+def stream_loan_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load every feed page that has arrived; returns the current loan applications."""
+    store = store or TableStore.for_source(spark, source_dir)
+    start_loan_feed(spark, source_path(source_dir, "loan_feed_pages"), store,
+                    max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return current_loans(store)

@@ -67,3 +67,23 @@ def test_epoch_table_compaction(spark, warehouse):
     assert sorted(map(tuple, t.latest(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
     assert sorted(map(tuple, t.compact(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
     assert t.rows(schema).count() == 3
+
+
+def test_running_aggregate_updates_as_files_arrive(spark, sf001, tmp_path, warehouse):
+    raw = spark.read.parquet(f"{sf001}/card_txn_raw.parquet")
+    folder = str(tmp_path / "incoming")
+    raw.where("TRANSACTION_ID % 2 = 0").coalesce(1).write.parquet(folder)
+    query = transactions.start_aggregate(spark, folder, warehouse, transactions.BILL_TOTALS,
+                                         trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        half = transactions.current_aggregate(warehouse, transactions.BILL_TOTALS).collect()
+        # the rest arrives later, with late copies of rows already seen
+        raw.where("TRANSACTION_ID % 2 = 1").union(raw.limit(20)).coalesce(1).write.mode("append").parquet(folder)
+        query.processAllAvailable()
+        full = transactions.current_aggregate(warehouse, transactions.BILL_TOTALS)
+    finally:
+        query.stop()
+    expected = billing.bill_totals(cleaning.transactions(spark, sf001).dropDuplicates(["TRANSACTION_ID"]))
+    assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert len(half) < full.count()
