@@ -16,9 +16,29 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes): many
+# initial shuffle partitions that adaptive execution coalesces to ~256 MB each,
+# 256 MB input splits, skew splitting above 512 MB, and RocksDB for streaming
+# state (the transaction dedupe keeps every id).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(app_name: str = "cardlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and UTC as the session time zone."""
+    """Return a session with adaptive execution on and UTC as the session time zone.
+
+    Pass ``conf=CLUSTER_CONF`` (plus your own settings) on a large cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
