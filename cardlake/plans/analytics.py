@@ -113,9 +113,17 @@ def branch_type_totals(tx: DataFrame) -> DataFrame:
     return totals.withColumn("type_rank", F.row_number().over(w).cast("int"))
 
 
-def top_branches_by_type(tx: DataFrame, transaction_type: str = "Healthcare", k: int = 3) -> DataFrame:
-    """The ``k`` branches with the largest total value of one exact transaction type."""
-    totals = (tx.where(F.col("TRANSACTION_TYPE") == F.lit(transaction_type))
+def top_branches_by_type(tx: DataFrame, transaction_type: str = "Healthcare", k: int = 3,
+                         ignore_case: bool = False) -> DataFrame:
+    """The ``k`` branches with the largest total value of one transaction type.
+
+    The type is compared exactly; with ``ignore_case`` it is compared under the
+    case-insensitive UTF8_LCASE collation (which Parquet cannot push down).
+    """
+    label = F.col("TRANSACTION_TYPE")
+    wanted = (F.collate(label, "UTF8_LCASE") == F.lit(transaction_type)) if ignore_case \
+        else (label == F.lit(transaction_type))
+    totals = (tx.where(wanted)
               .groupBy("BRANCH_CODE")
               .agg(F.sum("TRANSACTION_VALUE").cast("decimal(18,2)").alias("total_value")))
     best = top_k(totals, [_desc_nulls_last("total_value"), _asc_nulls_last("BRANCH_CODE")], k)
