@@ -56,19 +56,19 @@ def clean_customers(raw: DataFrame, area_code: str = DEFAULT_AREA_CODE) -> DataF
     )
 
 
-def branches(spark: SparkSession, source_dir: str) -> DataFrame:
+def branches(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
     """Cleaned branches of a source folder."""
-    return clean_branches(read_source(spark, source_dir, "branch_master"))
+    return clean_branches(read_source(spark, source_dir, "branch_master", source_format=source_format))
 
 
-def transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
     """Cleaned transactions of a source folder."""
-    return clean_transactions(read_source(spark, source_dir, "card_txn_raw"))
+    return clean_transactions(read_source(spark, source_dir, "card_txn_raw", source_format=source_format))
 
 
-def cardholders(spark: SparkSession, source_dir: str) -> DataFrame:
+def cardholders(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
     """Cleaned cardholder rows of a source folder, copies kept."""
-    return clean_customers(read_source(spark, source_dir, "cardholder_raw"))
+    return clean_customers(read_source(spark, source_dir, "cardholder_raw", source_format=source_format))
 
 
 # Expected-result SQL (DuckDB) for the cleaned tables, used by the tests; other queries build on these.

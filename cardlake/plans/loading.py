@@ -59,22 +59,24 @@ def _publish(store: TableStore, name: str, df: DataFrame, partition_by=()) -> Da
     return table
 
 
-def load_branches(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def load_branches(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                  source_format: str = "parquet") -> DataFrame:
     """Replace the branch table with the cleaned branch records; returns the written table."""
-    df = cleaning.branches(spark, source_dir)
+    df = cleaning.branches(spark, source_dir, source_format)
     return _publish(_store(spark, source_dir, store), BRANCH_TABLE, df)
 
 
-def load_card_transactions(spark: SparkSession, source_dir: str,
-                           store: TableStore | None = None) -> DataFrame:
+def load_card_transactions(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                           source_format: str = "parquet") -> DataFrame:
     """Replace the transaction table, partitioned by YEAR_MONTH; returns the written table."""
-    df = cleaning.transactions(spark, source_dir)
+    df = cleaning.transactions(spark, source_dir, source_format)
     return _publish(_store(spark, source_dir, store), TRANSACTION_TABLE, df, ["YEAR_MONTH"])
 
 
-def load_cardholders(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def load_cardholders(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                     source_format: str = "parquet") -> DataFrame:
     """Replace the customer table with the cleaned cardholder rows; returns the written table."""
-    df = cleaning.cardholders(spark, source_dir)
+    df = cleaning.cardholders(spark, source_dir, source_format)
     return _publish(_store(spark, source_dir, store), CUSTOMER_TABLE, df)
 
 
@@ -117,7 +119,7 @@ def reconcile_load_counts(spark: SparkSession, source_dir: str, store: TableStor
     for table, source in SOURCES.items():
         loaded = store.read(table)
         if loaded is None and load_missing:
-            loaded = LOADERS[table](spark, source_dir, store)
+            loaded = LOADERS[table](spark, source_dir, store, source_format)
         expected = source_record_count(spark, source_dir, source, source_format)
         parts.append(expected.select(F.lit(table).alias("table_name"), "expected",
                                      F.lit(None).cast("bigint").alias("found")))
@@ -133,17 +135,19 @@ def reconcile_load_counts(spark: SparkSession, source_dir: str, store: TableStor
     return out.withColumn("ok", F.coalesce(F.col("expected") == F.col("found"), F.lit(False)))
 
 
-def card_data_load(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def card_data_load(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                   source_format: str = "parquet") -> DataFrame:
     """Load branches, cardholders and transactions, then reconcile the counts.
 
-    Returns the reconciliation rows, which are computed once and logged with
-    the overall verdict.
+    Sources are Parquet tables or, with ``source_format`` 'json', folders of
+    multi-line JSON array files. Returns the reconciliation rows, which are
+    computed once and logged with the overall verdict.
     """
     store = _store(spark, source_dir, store)
-    load_branches(spark, source_dir, store)
-    load_cardholders(spark, source_dir, store)
-    load_card_transactions(spark, source_dir, store)
-    result = reconcile_load_counts(spark, source_dir, store, load_missing=False)
+    load_branches(spark, source_dir, store, source_format)
+    load_cardholders(spark, source_dir, store, source_format)
+    load_card_transactions(spark, source_dir, store, source_format)
+    result = reconcile_load_counts(spark, source_dir, store, load_missing=False, source_format=source_format)
     rows = result.collect()
     verdict = all(r["ok"] for r in rows)
     log.info("card data load %s: %s", "complete" if verdict else "INCOMPLETE",

@@ -20,8 +20,16 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, typed: bool = True) -> DataFrame:
-    """Read one raw table; ``typed`` applies its declared schema instead of the file's own."""
+def read_source(spark: SparkSession, source_dir: str, name: str, typed: bool = True,
+                source_format: str = "parquet") -> DataFrame:
+    """Read one raw table; ``typed`` applies its declared schema instead of the file's own.
+
+    ``source_format`` 'json' reads ``<source_dir>/<name>/`` as multi-line JSON
+    array files with the declared schema, failing on malformed files.
+    """
+    if source_format == "json":
+        from cardlake.sources.json_files import read_json_array
+        return read_json_array(spark, f"{source_dir.rstrip('/')}/{name}", DECLARED[name])
     reader = spark.read
     if typed and name in DECLARED:
         reader = reader.schema(DECLARED[name])

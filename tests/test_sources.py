@@ -123,3 +123,29 @@ def test_merge_batches_replay_and_order(spark, sf001, tmp_path):
     norm = sorted(map(tuple, one.collect()), key=repr)
     assert norm == sorted(map(tuple, two.collect()), key=repr)
     assert len(norm) == tx.select("TRANSACTION_ID").distinct().count()
+
+
+def write_json_arrays(df, path, files=3):
+    """Write ``df`` as multi-line JSON array files, the export format of the card sources."""
+    from cardlake.sources.json_files import to_json_objects
+    objects = to_json_objects(df).withColumn("file", F.pmod(F.xxhash64("json"), F.lit(files)))
+    arrays = objects.groupBy("file").agg(
+        F.concat(F.lit("[\n"), F.array_join(F.collect_list("json"), ",\n"), F.lit("\n]")).alias("value"))
+    arrays.write.partitionBy("file").text(path)
+
+
+def test_json_exports_load_and_reconcile(spark, sf001, tmp_path, warehouse):
+    from cardlake.plans import loading
+    src = tmp_path / "json"
+    for table in ["branch_master", "cardholder_raw", "card_txn_raw"]:
+        write_json_arrays(spark.read.parquet(f"{sf001}/{table}.parquet"), str(src / table))
+    got = {r.table_name: (r.expected, r.found, r.ok)
+           for r in loading.card_data_load(spark, str(src), warehouse, source_format="json").collect()}
+    counts = {t: spark.read.parquet(f"{sf001}/{s}.parquet").count() for t, s in loading.SOURCES.items()}
+    assert got == {t: (n, n, True) for t, n in counts.items()}
+    # a load that lost a row is reported, not raised
+    short = warehouse.read(loading.BRANCH_TABLE).limit(counts["branch"] - 1)
+    warehouse.replace(loading.BRANCH_TABLE, short)
+    again = {r.table_name: r.ok for r in
+             loading.reconcile_load_counts(spark, str(src), warehouse, source_format="json").collect()}
+    assert again == {"branch": False, "card_transaction": True, "card_customer": True}
