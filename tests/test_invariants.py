@@ -40,3 +40,17 @@ def test_case_insensitive_type_filter(spark):
     exact = analytics.top_branches_by_type(tx).collect()
     loose = analytics.top_branches_by_type(tx, ignore_case=True).collect()
     assert [r.BRANCH_CODE for r in exact] == [1] and [r.BRANCH_CODE for r in loose] == [2, 1]
+
+
+def test_batch_lookup_equals_single_lookups(spark, sf01):
+    tx = cleaning.transactions(spark, sf01)
+    branches = cleaning.branches(spark, sf01)
+    reqs = requests.requests_of(spark, sf01).where("REQUEST_KIND = 'zip_month' AND zip_ok").orderBy("REQUEST_ID")
+    picked = reqs.limit(3).collect()
+    batch = lookups.transactions_by_zip_month(reqs.where(F.col("REQUEST_ID").isin([r.REQUEST_ID for r in picked])),
+                                              branches, tx).collect()
+    singles = []
+    for r in picked:
+        one = requests.single_request(spark, "zip_month", r.REQUEST_ID, zip_code=r.ZIP_CODE, month_year=r.MONTH_YEAR)
+        singles.extend(lookups.transactions_by_zip_month(one, branches, tx).collect())
+    assert [tuple(x) for x in batch] == [tuple(x) for x in singles]
