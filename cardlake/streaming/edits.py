@@ -16,6 +16,7 @@ from cardlake import schemas
 from cardlake.operators.choose import first_per_key
 from cardlake.plans import cleaning
 from cardlake.plans.accounts import preview_changes
+from cardlake.plans.customers import current_customers
 from cardlake.sources.store import TableStore
 from cardlake.sources.tables import source_path
 from cardlake.streaming.epochs import EpochTable
@@ -30,7 +31,11 @@ REFUSED_TABLE = "stream/profile_edit_refused"
 
 def start_profile_edits(spark: SparkSession, edits_path: str, customers: DataFrame, store: TableStore,
                         trigger: dict = RUN_TO_END, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start applying the edit files under ``edits_path`` against the cleaned ``customers``."""
+    """Start applying the edit files under ``edits_path`` against cleaned ``customers``.
+
+    ``customers`` should be a stored table (for example the current customer
+    rows): it is read again for every micro-batch.
+    """
     values = EpochTable(store, VALUES_TABLE)
     refused = EpochTable(store, REFUSED_TABLE)
 
@@ -64,7 +69,11 @@ def stream_profile_edits(spark: SparkSession, source_dir: str, store: TableStore
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every edit that has arrived; returns the latest accepted value per (SSN, FIELD)."""
     store = store or TableStore.for_source(spark, source_dir)
-    start_profile_edits(spark, source_path(source_dir, "profile_edits"), cleaning.cardholders(spark, source_dir),
+    # Each micro-batch looks its SSNs up in the current customer rows, written
+    # once here instead of being cleaned again for every batch.
+    customers = store.read_path(store.replace("stream/profile_edit_customers",
+                                              current_customers(cleaning.cardholders(spark, source_dir))))
+    start_profile_edits(spark, source_path(source_dir, "profile_edits"), customers,
                         store, max_files_per_trigger=max_files_per_trigger).awaitTermination()
     return current_profile_values(store)
 
