@@ -22,6 +22,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cardlake-catalog-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

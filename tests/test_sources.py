@@ -149,3 +149,17 @@ def test_json_exports_load_and_reconcile(spark, sf001, tmp_path, warehouse):
     again = {r.table_name: r.ok for r in
              loading.reconcile_load_counts(spark, str(src), warehouse, source_format="json").collect()}
     assert again == {"branch": False, "card_transaction": True, "card_customer": True}
+
+
+def test_catalog_table_replace(spark, sf001, tmp_path):
+    from cardlake.plans import cleaning
+    from cardlake.sources.catalog import replace_table
+    tx = cleaning.transactions(spark, sf001)
+    first = replace_table(tx, "cardlake_test", "card_transaction", ["YEAR_MONTH"], str(tmp_path / "t"))
+    assert first.count() == tx.count()
+    again = replace_table(tx.where("YEAR_MONTH IS NOT NULL"), "cardlake_test", "card_transaction",
+                          ["YEAR_MONTH"], str(tmp_path / "t"))
+    assert again.count() == tx.where("YEAR_MONTH IS NOT NULL").count()
+    plan = spark.table("cardlake_test.card_transaction").where("YEAR_MONTH = 201807")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(YEAR_MONTH" in plan
