@@ -1,4 +1,4 @@
-"""Cleansing and validation expressions on small hand-built rows, odd values included."""
+"""Cleansing and validation expressions on small hand-built rows, odd values included (all made up for the tests)."""
 
 import datetime
 
