@@ -40,14 +40,21 @@ def _tag(parts: Sequence[str]) -> str:
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: str, table: str = MERGED_TABLE) -> DataFrame:
     """Merge one batch of cleaned transactions into ``table``; returns the merged table.
 
-    Rows sharing a TRANSACTION_ID are copies, so the batch keeps one row per id
-    and drops ids the table already holds. The anti-join also matches on
-    YEAR_MONTH (copies share it), which lets Spark prune the table's month
-    partitions to those in the batch.
+    Rows sharing a TRANSACTION_ID are copies (so they share YEAR_MONTH too):
+    the batch keeps one row per id and drops ids the table already holds in
+    the same month. Only the month partitions the batch touches are read for
+    that anti-join; the list of touched months is small (one key per month),
+    so it is taken to the driver and becomes a partition filter.
     """
     if store.batch_committed(table, batch_id) is None:
-        current = store.read_batches(store.committed_batches(table), TX_SCHEMA)
         fresh = batch.dropDuplicates(["TRANSACTION_ID"])
+        months = [r[0] for r in fresh.select("YEAR_MONTH").distinct().collect()]
+        known = [m for m in months if m is not None]
+        touched = F.col("YEAR_MONTH").isin(known)
+        if len(known) < len(months):
+            touched = touched | F.col("YEAR_MONTH").isNull()
+        current = (store.read_batches(store.committed_batches(table), TX_SCHEMA)
+                   .where(touched).select("TRANSACTION_ID", "YEAR_MONTH"))
         cond = ((fresh["TRANSACTION_ID"] == current["TRANSACTION_ID"])
                 & fresh["YEAR_MONTH"].eqNullSafe(current["YEAR_MONTH"]))
         new_rows = fresh.join(current, cond, "left_anti")
