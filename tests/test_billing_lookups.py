@@ -97,3 +97,20 @@ def test_lookups_prune_month_partitions(spark, sf001, warehouse):
     plan = lookups.bill_lines(reqs, loaded)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression" in plan.lower() or "PartitionFilters: [isnotnull(YEAR_MONTH" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_profile_time_text_is_utc_in_any_session_zone(spark, sf01):
+    import datetime as dt
+    utc_rows = {(r.REQUEST_ID, r.field): r.value for r in lookups.account_profile_job(spark, sf01).collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = {(r.REQUEST_ID, r.field): r.value for r in lookups.account_profile_job(spark, sf01).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert other == utc_rows
+    stamps = [v for (_, f), v in utc_rows.items() if f == "LAST_UPDATED" and v]
+    assert stamps and all(dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S") for v in stamps)
+    raw = spark.read.parquet(f"{sf01}/cardholder_raw.parquet").select("LAST_UPDATED").collect()
+    utc_texts = {r[0].strftime("%Y-%m-%d %H:%M:%S") for r in raw if r[0] is not None}
+    assert set(stamps) <= utc_texts
