@@ -87,6 +87,16 @@ LOADERS = {
 }
 
 
+def loaded_table(store: TableStore, name: str) -> DataFrame | None:
+    """The current snapshot of a loaded table ('branch', 'card_transaction', 'card_customer'), typed.
+
+    Lookups and reports take these in place of the cleaned raw sources; the
+    transaction table's YEAR_MONTH partitions are then pruned by month filters
+    and, through the join key, by month lookups.
+    """
+    return store.read(name, TABLE_SCHEMAS[name])
+
+
 def source_record_count(spark: SparkSession, source_dir: str, name: str,
                         source_format: str = "parquet") -> DataFrame:
     """Records in a source, counted without the declared schema.

@@ -92,7 +92,9 @@ def test_range_lookup_bounds_and_order(spark):
 
 
 def test_lookups_prune_month_partitions(spark, sf001, warehouse):
-    loaded = load_card_transactions(spark, sf001, warehouse)
+    from cardlake.plans.loading import loaded_table
+    load_card_transactions(spark, sf001, warehouse)
+    loaded = loaded_table(warehouse, "card_transaction")
     reqs = requests.requests_of(spark, sf001)
     plan = lookups.bill_lines(reqs, loaded)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression" in plan.lower() or "PartitionFilters: [isnotnull(YEAR_MONTH" in plan
