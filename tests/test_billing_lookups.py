@@ -96,8 +96,13 @@ def test_lookups_prune_month_partitions(spark, sf001, warehouse):
     load_card_transactions(spark, sf001, warehouse)
     loaded = loaded_table(warehouse, "card_transaction")
     reqs = requests.requests_of(spark, sf001)
-    plan = lookups.bill_lines(reqs, loaded)._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression" in plan.lower() or "PartitionFilters: [isnotnull(YEAR_MONTH" in plan
+    # plan as for a large table: no broadcast of either side
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lookups.bill_lines(reqs, loaded)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "dynamicpruning" in plan.lower()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
 
 
