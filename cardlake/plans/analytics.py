@@ -228,7 +228,9 @@ def card_spend_alerts(tx: DataFrame, ratio: float = ALERT_RATIO, minimum: float
             .groupBy("CREDIT_CARD_NO", "TIMEID")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum("TRANSACTION_VALUE").cast("decimal(18,2)").alias("day_total")))
-    usual = F.avg(F.col("day_total").cast("double")).over(Window.partitionBy("CREDIT_CARD_NO"))
+    card = Window.partitionBy("CREDIT_CARD_NO")
+    # exact decimal sum, one division: the result does not depend on summation order
+    usual = F.sum("day_total").over(card).cast("double") / F.count("day_total").over(card)
     scored = days.withColumn("usual_day", usual)
     ratio_col = F.when(F.col("usual_day") > 0, F.col("day_total").cast("double") / F.col("usual_day"))
     return (scored.withColumn("ratio", ratio_col)
@@ -420,7 +422,8 @@ FROM (SELECT BRANCH_CODE, YEAR_MONTH, count(*) AS transaction_count, count(DISTI
 
 CARD_SPEND_ALERTS_SQL = f"""
 SELECT CREDIT_CARD_NO, TIMEID, txn_count, day_total, usual_day, CAST(day_total AS DOUBLE) / usual_day AS ratio
-FROM (SELECT *, avg(CAST(day_total AS DOUBLE)) OVER (PARTITION BY CREDIT_CARD_NO) AS usual_day
+FROM (SELECT *, CAST(sum(day_total) OVER (PARTITION BY CREDIT_CARD_NO) AS DOUBLE)
+                 / count(day_total) OVER (PARTITION BY CREDIT_CARD_NO) AS usual_day
       FROM (SELECT CREDIT_CARD_NO, TIMEID, count(*) AS txn_count,
                    CAST(sum(TRANSACTION_VALUE) AS DECIMAL(18,2)) AS day_total
             FROM (SELECT * FROM {_TX} QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY CREDIT_CARD_NO) = 1)
