@@ -106,10 +106,21 @@ def merge_cardholders(target: DataFrame, batch: DataFrame) -> DataFrame:
 
     The row with the latest LAST_UPDATED wins, remaining ties going to the row
     smallest in column order; rows without a card are left out. The choice is a
-    total order, so merging is idempotent and the order of batches does not matter.
+    total order, so merging is idempotent and the order of batches does not
+    matter. Only keys present in the batch are chosen again: the other target
+    rows pass through an anti-join on the batch's keys, which Spark runs
+    without shuffling the target when those keys are few enough to broadcast.
     """
-    both = target.unionByName(batch).where(F.col("CREDIT_CARD_NO").isNotNull())
-    return first_per_key(both, ["SSN", "CREDIT_CARD_NO"], latest_first("LAST_UPDATED"), schemas.CUSTOMER_COLUMNS)
+    keys = ["SSN", "CREDIT_CARD_NO"]
+    batch = batch.where(F.col("CREDIT_CARD_NO").isNotNull()).select(*schemas.CUSTOMER_COLUMNS)
+    target = target.where(F.col("CREDIT_CARD_NO").isNotNull()).select(*schemas.CUSTOMER_COLUMNS)
+    batch_keys = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
+    same_key = (target["SSN"].eqNullSafe(batch_keys["_b_SSN"])
+                & (target["CREDIT_CARD_NO"] == batch_keys["_b_CREDIT_CARD_NO"]))
+    untouched = target.join(batch_keys, same_key, "left_anti")
+    touched = target.join(batch_keys, same_key, "left_semi").unionByName(batch)
+    chosen = first_per_key(touched, keys, latest_first("LAST_UPDATED"), schemas.CUSTOMER_COLUMNS)
+    return untouched.unionByName(chosen)
 
 
 # -- jobs over a source folder --
