@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake import functions as cf
 from cardlake import schemas
-from cardlake.operators.choose import ascending, first_per_key, latest_first
+from cardlake.operators.choose import first_per_key, latest_first
 from cardlake.plans import cleaning
 from cardlake.plans.customers import current_customers
 from cardlake.plans.loading import CUSTOMER_TABLE, TABLE_SCHEMAS

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake import functions as cf
-from cardlake.operators.choose import ascending, first_per_key, latest_first
+from cardlake.operators.choose import first_per_key, latest_first
 from cardlake.operators.ranking import rank_all, top_k
 from cardlake.plans import cleaning
 from cardlake.plans.cleaning import CLEAN_BRANCHES_SQL, CLEAN_CARDHOLDERS_SQL, CLEAN_TRANSACTIONS_SQL

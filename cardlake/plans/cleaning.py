@@ -7,7 +7,6 @@ kept and no row is filtered or deduplicated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlake import functions as cf
 from cardlake import schemas

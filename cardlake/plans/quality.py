@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardlake import functions as cf
 from cardlake import schemas
 from cardlake.plans import cleaning
-from cardlake.plans.cleaning import CLEAN_BRANCHES_SQL, CLEAN_CARDHOLDERS_SQL, CLEAN_TRANSACTIONS_SQL
+from cardlake.plans.cleaning import CLEAN_BRANCHES_SQL, CLEAN_CARDHOLDERS_SQL
 from cardlake.sources.tables import read_source
 
 

@@ -4,7 +4,6 @@ The records and page bodies below are made up for the tests.
 """
 
 import datetime
-import json
 
 import pytest
 from pyspark.sql import functions as F
