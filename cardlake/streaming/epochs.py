@@ -12,7 +12,7 @@ so reading stays proportional to the result, not to the stream's history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,20 @@ class EpochTable:
         self.store.write_text(f"{path}/{THROUGH}", str(newest))
         return self.store.read_path(path, f"{schema}, {EPOCH} BIGINT").drop(EPOCH)
 
+    def compact_rows(self, schema: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write ``keep`` of the current rows as a snapshot covering every committed epoch; return it.
+
+        For tables whose current content is a filter of everything written
+        (for example, objects of the fetches that still count).
+        """
+        through, base = self._base(schema)
+        newest = max((_epoch_of(p) for p in self.store.committed_batches(self.name)), default=-1)
+        if base is not None and newest <= through:
+            return base.drop(EPOCH)
+        path = self.store.replace(self.compacted, keep(self.rows(schema)))
+        self.store.write_text(f"{path}/{THROUGH}", str(newest))
+        return self.store.read_path(path, f"{schema}, {EPOCH} BIGINT").drop(EPOCH)
+
     def read(self, schema: str) -> DataFrame:
         """Every committed epoch's rows, with their epoch."""
         return self.store.read_batches(self.store.committed_batches(self.name), f"{schema}, {EPOCH} BIGINT")

@@ -54,11 +54,17 @@ def start_loan_feed(spark: SparkSession, pages_path: str, store: TableStore, tri
 
 
 def current_loans(store: TableStore) -> DataFrame:
-    """Per page, the applications of its latest usable fetch, as of the last committed micro-batch."""
-    counted = (EpochTable(store, FETCHES_TABLE).read(FETCH_SCHEMA).groupBy("PAGE_URL")
-               .agg(F.max(F.struct("FETCHED_AT", "FETCH_ID")).alias("best"))
-               .select(F.col("best.FETCH_ID").alias("FETCH_ID")))
-    objects = EpochTable(store, OBJECTS_TABLE).read(OBJECT_SCHEMA)
+    """Per page, the applications of its latest usable fetch, as of the last committed micro-batch.
+
+    Both recorded tables are compacted on the way: the fetches to the one that
+    counts per page, the objects to those of counted fetches, so the next read
+    starts from them plus newer micro-batches only.
+    """
+    latest = [F.col("FETCHED_AT").isNull(), -F.unix_micros("FETCHED_AT"), -F.col("FETCH_ID")]
+    counted = (EpochTable(store, FETCHES_TABLE).compact(FETCH_SCHEMA, ["PAGE_URL"], latest)
+               .select("FETCH_ID"))
+    objects = EpochTable(store, OBJECTS_TABLE).compact_rows(
+        OBJECT_SCHEMA, lambda rows: rows.join(counted, "FETCH_ID", "left_semi"))
     return objects.join(counted, "FETCH_ID", "left_semi").select(*schemas.LOAN_COLUMNS)
 
 

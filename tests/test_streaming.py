@@ -87,3 +87,17 @@ def test_running_aggregate_updates_as_files_arrive(spark, sf001, tmp_path, wareh
     expected = billing.bill_totals(cleaning.transactions(spark, sf001).dropDuplicates(["TRANSACTION_ID"]))
     assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert len(half) < full.count()
+
+
+def test_loan_feed_stream_with_superseding_fetches(spark, sf001, tmp_path, warehouse):
+    from cardlake.plans import loans
+    from cardlake.streaming import loan_feed as stream_loans
+    src = str(tmp_path / "src")
+    split_source(spark, sf001, src, "loan_feed_pages", 3, "FETCH_ID")
+    first = stream_loans.stream_loan_feed(spark, src, warehouse, max_files_per_trigger=1)
+    again = stream_loans.stream_loan_feed(spark, src, warehouse, max_files_per_trigger=1)
+    expected = loans.loans(spark, sf001)
+
+    def norm(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+    assert norm(first) == norm(expected) == norm(again)
