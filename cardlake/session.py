@@ -66,6 +66,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Version of the warehouse layout (table folders, stream checkpoints and their
+# sinks). A new layout starts in a new folder, so streams never resume from
+# checkpoints written by an incompatible layout.
+WAREHOUSE_LAYOUT = "layout-2"
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     """Default warehouse folder for the tables loaded from one source folder.
 
@@ -77,4 +83,4 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     if configured:
         return configured.rstrip("/")
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/cardlake-warehouse/{tag}"
+    return f"{shared_dir(spark)}/cardlake-warehouse/{WAREHOUSE_LAYOUT}/{tag}"
