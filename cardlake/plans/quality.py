@@ -75,7 +75,8 @@ def invalid_transaction_dates(raw: DataFrame) -> DataFrame:
 
 def transaction_type_label_issues(raw: DataFrame, known: list[str] = schemas.TRANSACTION_TYPES) -> DataFrame:
     """Labels that are NULL or not exactly a known type, with counts and the type they probably mean."""
-    trimmed = F.lower(F.regexp_replace("TRANSACTION_TYPE", r"^\s+|\s+$", ""))
+    # (?U): any Unicode white space, not only ASCII blanks
+    trimmed = F.lower(F.regexp_replace("TRANSACTION_TYPE", r"(?U)^\s+|\s+$", ""))
     guess = F.lit(None).cast("string")
     for k in reversed(known):
         guess = F.when(trimmed == k.lower(), F.lit(k)).otherwise(guess)
@@ -200,7 +201,7 @@ WHERE DAY IS NULL OR MONTH IS NULL OR YEAR IS NULL
 
 TRANSACTION_TYPE_LABEL_ISSUES_SQL = """
 SELECT TRANSACTION_TYPE, count(*) AS row_count,
-       CASE lower(regexp_replace(TRANSACTION_TYPE, '^\\s+|\\s+$', '', 'g'))
+       CASE lower(regexp_replace(TRANSACTION_TYPE, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
             WHEN 'bills' THEN 'Bills' WHEN 'education' THEN 'Education' WHEN 'entertainment' THEN 'Entertainment'
             WHEN 'gas' THEN 'Gas' WHEN 'grocery' THEN 'Grocery' WHEN 'healthcare' THEN 'Healthcare'
             WHEN 'test' THEN 'Test' END AS matches
