@@ -162,3 +162,25 @@ def test_catalog_table_replace(spark, sf001, tmp_path):
     plan = spark.table("cardlake_test.card_transaction").where("YEAR_MONTH = 201807")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(YEAR_MONTH" in plan
+
+
+class FlakyFeed:
+    """A made-up feed server: u1 is busy twice before answering, u2 is always missing."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __call__(self, url):
+        n = self.calls.get(url, 0)
+        self.calls[url] = n + 1
+        if url == "u1":
+            return (503, None) if n < 2 else (200, "[]")
+        return 404, None
+
+
+def test_http_fetch_retries_transient_statuses(spark):
+    urls = spark.createDataFrame([("u1",), ("u2",)], "PAGE_URL string").coalesce(1)
+    out = http_feed.fetch_pages(urls, fetcher=FlakyFeed(), retries=3, backoff_seconds=0.01)
+    got = sorted((r.PAGE_URL, r.HTTP_STATUS) for r in out.collect())
+    assert got == [("u1", 200), ("u1", 503), ("u1", 503), ("u2", 404)]
+    assert out.select("FETCH_ID").distinct().count() == 4
