@@ -121,3 +121,13 @@ def test_profile_time_text_is_utc_in_any_session_zone(spark, sf01):
     raw = spark.read.parquet(f"{sf01}/cardholder_raw.parquet").select("LAST_UPDATED").collect()
     utc_texts = {r[0].strftime("%Y-%m-%d %H:%M:%S") for r in raw if r[0] is not None}
     assert set(stamps) <= utc_texts
+
+
+def test_billing_run_defaults_to_latest_month_and_writes_statements(spark, sf001, tmp_path):
+    out = str(tmp_path / "billing")
+    rows = billing.monthly_billing_run(spark, sf001, output_dir=out).collect()
+    latest = cleaning.transactions(spark, sf001).agg(F.max("YEAR_MONTH")).first()[0]
+    assert rows and {r.YEAR_MONTH for r in rows} == {latest}
+    statements = spark.read.parquet(out + "/statements").where(F.col("YEAR_MONTH") == latest)
+    assert statements.count() == len(rows)
+    assert all(r.total_text == (None if r.total_bill is None else f"${r.total_bill}") for r in rows)
