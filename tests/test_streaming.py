@@ -101,3 +101,19 @@ def test_loan_feed_stream_with_superseding_fetches(spark, sf001, tmp_path, wareh
     def norm(df):
         return sorted(map(tuple, df.collect()), key=repr)
     assert norm(first) == norm(expected) == norm(again)
+
+
+def test_ingest_resumes_after_new_files_arrive(spark, sf001, tmp_path, warehouse):
+    raw = spark.read.parquet(f"{sf001}/card_txn_raw.parquet")
+    src = tmp_path / "src"
+    folder = str(src / "card_txn_raw.parquet")
+    raw.where("TRANSACTION_ID % 3 = 0").coalesce(1).write.parquet(folder)
+    first = transactions.stream_transaction_ingest(spark, str(src), warehouse).count()
+    # later arrivals: the rest, plus copies of rows the first run already stored
+    raw.where("TRANSACTION_ID % 3 != 0").union(raw.where("TRANSACTION_ID % 3 = 0").limit(30)) \
+        .coalesce(2).write.mode("append").parquet(folder)
+    out = transactions.stream_transaction_ingest(spark, str(src), warehouse)
+    distinct_ids = raw.select("TRANSACTION_ID").distinct().count()
+    assert first < distinct_ids
+    assert out.count() == distinct_ids
+    assert out.groupBy("TRANSACTION_ID").count().where("count > 1").count() == 0
