@@ -53,6 +53,9 @@ def test_profile_edits_stream_matches_batch(spark, sf001, tmp_path, warehouse):
                                               cleaning.cardholders(spark, sf001))).collect()
     expected = {(r.SSN, f[len("_new_"):]): r[f] for r in per_ssn for f in r.asDict() if f.startswith("_new_") and r[f]}
     assert {(r.SSN, r.FIELD): r.value for r in got.collect()} == expected
+    refused = {(r.CHANGE_SEQ, r.status) for r in edits.refused_edits(warehouse).collect()}
+    batch = preview_changes(read_source(spark, sf001, "profile_edits"), cleaning.cardholders(spark, sf001))
+    assert refused == {(r.CHANGE_SEQ, r.status) for r in batch.where("status != 'accepted'").collect()}
 
 
 def test_epoch_table_compaction(spark, warehouse):
