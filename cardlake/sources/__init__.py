@@ -1 +1,2 @@
-"""Sources and sinks: raw tables, the table store, JSON files, the loan feed, JDBC and CSV reports."""
+"""Sources and sinks: raw tables, the snapshot table store, catalog tables, JSON array files,
+the loan feed parser, HTTP feed fetching and JDBC."""
