@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.frames import ROWS_AT_ONCE, bucket_of, quoted, saved, table
 
-# A word is common if it makes up at least this share of all words: there are at most 1/COMMON of them.
-COMMON = 1 / 50_000
+# The most frequent words, so many, are common. Each other word makes up less than 1/COMMON of all.
+COMMON = 60_000
 SMOOTHING = 0.1
 FITTING_ROUNDS = 1
 WORDS_COUNTED = 200_000
@@ -28,33 +28,33 @@ class Lattice:
         self.logs, self.end, self.longest = logs, end, max(map(len, logs))
 
     def log_probability(self, word: bytes) -> float:
-        return self._forward(b" " + word)[-1]
+        return self._forward(b" " + word)[0][-1]
 
-    def _forward(self, text: bytes) -> list[float]:
-        """Log of the summed probability of all segmentations of each prefix."""
-        sums, logs, longest, exp = [0.0], self.logs, self.longest, math.exp
+    def _forward(self, text: bytes) -> tuple[list[float], list[list[tuple[float, int]]]]:
+        """Log of the summed probability of all segmentations of each prefix, and its terms by last piece."""
+        sums, ways, logs, longest, exp = [0.0], [[]], self.logs, self.longest, math.exp
         for end in range(1, len(text) + 1):
-            terms = [sums[start] + logs[piece] for start in range(end - longest if end > longest else 0, end)
+            terms = [(sums[start] + logs[piece], start) for start in range(end - longest if end > longest else 0, end)
                      if (piece := text[start:end]) in logs]
-            top = max(terms)
-            sums.append(top if len(terms) == 1 else top + math.log(sum([exp(t - top) for t in terms])))
-        return sums
+            top = max(terms)[0]
+            sums.append(top if len(terms) == 1 else top + math.log(sum([exp(t - top) for t, _ in terms])))
+            ways.append(terms)
+        return sums, ways
 
     def add_expected(self, word: bytes, count: int, into: dict[bytes, float]) -> None:
         """Add how often each piece is expected in ``count`` occurrences of a word."""
         text = b" " + word
-        sums, logs, longest = self._forward(text), self.logs, self.longest
+        sums, ways = self._forward(text)
         # The share of all segmentations that have a boundary at each place.
         through = [0.0] * len(text) + [1.0]
         for end in range(len(text), 0, -1):
             if through[end] < 1e-6:
                 continue
-            for start in range(end - longest if end > longest else 0, end):
+            for term, start in ways[end]:
+                share = through[end] * math.exp(term - sums[end])
+                through[start] += share
                 piece = text[start:end]
-                if piece in logs:
-                    share = through[end] * math.exp(sums[start] + logs[piece] - sums[end])
-                    through[start] += share
-                    into[piece] = into.get(piece, 0.0) + count * share
+                into[piece] = into.get(piece, 0.0) + count * share
 
 
 def starting_lattice(model_file: str) -> Lattice:
@@ -138,8 +138,8 @@ def score_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", tex
     segmentations into pieces of ``model_file``, so a text's probability sums over
     all of its segmentations. Piece probabilities start from the vocabulary's own
     scores and are fitted to the training words. Each distinct word is scored
-    once. Common words, of which there can only be few, go to every task; the
-    others are joined.
+    once. Common words, a fixed number, go to every task; the others are joined,
+    and none of them is frequent enough to fill a task.
     """
     spark = docs.sparkSession
     training = "crc32(coalesce(cast(`{}` as string), '')) % 10 != 0".format(id_column.replace("`", "``"))
@@ -160,7 +160,7 @@ def score_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs, pa.float64())], names=["word", "trained", "n", "log"])
 
     words = saved(counts.mapInArrow(rate, "word binary, trained long, n long, log double"), "words")
-    common = {bytes(r["word"]): (r["trained"], r["log"]) for r in words.filter(F.col("n") >= max(1, (totals["n"] or 0) * COMMON)).collect()}
+    common = {bytes(r["word"]): (r["trained"], r["log"]) for r in words.orderBy(F.desc("n"), "word").limit(COMMON).collect()}
     share = spark.sparkContext.broadcast(common)
     unseen = tokens + SMOOTHING * (distinct + 1)
 
