@@ -72,20 +72,20 @@ def monthly_billing_run(spark: SparkSession, source_dir: str, month: int | None
 
     ``month`` is a YEAR_MONTH and defaults to the largest present. Late rows dated
     in the month count whenever they arrived. Outputs are partitioned by
-    YEAR_MONTH and written with dynamic partition overwrite, so a rerun replaces
-    that month and leaves other months untouched.
+    YEAR_MONTH, so a rerun replaces that month, also by nothing, and leaves
+    other months untouched.
     """
     tx = cleaning.transactions(spark, source_dir)
     if month is None:
-        month = tx.agg(F.max("YEAR_MONTH")).first()[0]
+        month = tx.agg(F.max("YEAR_MONTH")).first()[0] or 0
     month_tx = tx.where(F.col("YEAR_MONTH") == F.lit(month))
     totals = bill_totals(month_tx)
     statements = bill_statements(month_tx)
     if output_dir is None:
         output_dir = (store or TableStore.for_source(spark, source_dir)).table_dir("billing")
     for name, df in (("totals", totals), ("statements", statements)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("YEAR_MONTH").parquet(f"{output_dir}/{name}"))
+        # The month's own folder: it is replaced even when no rows are left.
+        df.drop("YEAR_MONTH").write.mode("overwrite").parquet(f"{output_dir}/{name}/YEAR_MONTH={month}")
     written_totals = spark.read.parquet(f"{output_dir}/totals").where(F.col("YEAR_MONTH") == F.lit(month))
     written_text = (spark.read.parquet(f"{output_dir}/statements").where(F.col("YEAR_MONTH") == F.lit(month))
                     .select(*BILL_KEYS, "total_text"))

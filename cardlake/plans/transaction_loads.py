@@ -69,6 +69,12 @@ def source_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(spark.read.format("parquet").load(path).inputFiles())
 
 
+def file_versions(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """Path, size and modification time of each file, so that a file replaced under its name counts as new."""
+    found = spark.read.format("binaryFile").load(list(files)).select("path", "length", F.unix_micros("modificationTime"))
+    return sorted(" ".join(map(str, row)) for row in found.collect())
+
+
 # Source files per batch or chunk: enough that each is one sizeable Spark job,
 # few enough that a stop loses little work.
 FILES_PER_BATCH = 64
@@ -83,14 +89,14 @@ def merge_transaction_batches(spark: SparkSession, source_dir: str, store: Table
                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge the raw transaction source into the merged table, one batch per group of source files.
 
-    A batch is named by its files, so merging the same files again is skipped
-    outright, and a replay under another name adds no rows.
+    A batch is named by its files' versions, so merging the same files again is
+    skipped outright, a file replaced under its name is merged anew, and a replay under another name adds no rows.
     """
     store = store or TableStore.for_source(spark, source_dir)
     merged = None
     for group in file_groups(source_files(spark, source_path(source_dir, "card_txn_raw")), files_per_batch):
         batch = clean_transactions(spark.read.schema(schemas.RAW_TRANSACTION).parquet(*group))
-        merged = merge_batch(store, batch, _tag(group))
+        merged = merge_batch(store, batch, _tag(file_versions(spark, group)))
     return merged if merged is not None else spark.createDataFrame([], TX_SCHEMA)
 
 
@@ -103,7 +109,7 @@ def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore,
     so every restart of the same load sees the same chunks.
     """
     files = sorted(files)
-    load_id = _tag(files + [str(files_per_chunk)])
+    load_id = _tag([*(file_versions(spark, files) if files else []), str(files_per_chunk)])
     table = f"{RESUMABLE_TABLE}/load={load_id}"
     chunks = file_groups(files, files_per_chunk)
     written = 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Timestamps are ISO-8601 text with a UTC offset, to the microsecond.
@@ -23,10 +23,20 @@ class MalformedJsonFiles(ValueError):
     """Raised when a file is not one complete JSON array."""
 
 
+def one_json_value(column: str) -> Column:
+    """Whether a text is one complete JSON value with nothing after it.
+
+    JSON functions stop reading at the end of the first value. Inside an array
+    more values would count, and inside an object they would not parse.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), column, F.lit("]"))) == 1
+    return F.coalesce(alone & F.try_parse_json(F.concat(F.lit('{"v":'), column, F.lit("}"))).isNotNull(), F.lit(False))
+
+
 def array_lengths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Per file: its path and the length of its top-level array (NULL if it is not one complete array)."""
     files = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("path"), "value")
-    return files.select("path", F.json_array_length("value").cast("bigint").alias("records"))
+    return files.select("path", F.when(one_json_value("value"), F.json_array_length("value")).cast("bigint").alias("records"))
 
 
 def read_json_array(spark: SparkSession, paths: str | Sequence[str], schema: str, mode: str = "FAILFAST",
