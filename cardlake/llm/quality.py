@@ -50,18 +50,27 @@ class Neighbours:
     """Latent vectors of labelled documents and their labels."""
 
     def __init__(self, counts: np.ndarray, labels: list[int]):
-        self.weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.5
-        self.mean = (counts * self.weights).mean(0)
-        centred = counts * self.weights - self.mean
-        # The leading directions come from the small matrix of document products.
-        values, vectors = np.linalg.eigh(centred @ centred.T)
-        keep = np.argsort(-values)[:min(DIMENSIONS, len(values))]
-        self.axes = (centred.T @ vectors[:, keep] / np.sqrt(np.maximum(values[keep], 1e-6))).astype(np.float32)
+        self.weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + np.float32(0.5)
+        # In place: the driver holds the matrix once.
+        counts *= self.weights
+        self.mean = counts.mean(0)
+        counts -= self.mean
+        # The leading directions by repeated multiplication of a few random ones.
+        found = np.random.default_rng(0).normal(size=(counts.shape[1], DIMENSIONS + 8)).astype(np.float32)
+        for _ in range(12):
+            found = np.linalg.qr(counts.T @ (counts @ found))[0]
+        seen = counts @ found
+        values, turn = np.linalg.eigh(seen.T @ seen)
+        lead = [i for i in np.argsort(-values)[:DIMENSIONS] if values[i] > 1e-5 * values.max()]
+        self.axes = found @ turn[:, lead]
         self.labels = np.array(labels, np.float32)
-        self.vectors = self.place(counts)
+        self.vectors = self._directions(counts @ self.axes)
 
     def place(self, counts: np.ndarray) -> np.ndarray:
-        latent = (counts * self.weights - self.mean) @ self.axes
+        return self._directions((counts * self.weights - self.mean) @ self.axes)
+
+    @staticmethod
+    def _directions(latent: np.ndarray) -> np.ndarray:
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def score(self, raws: list[bytes | None]) -> np.ndarray:
@@ -84,9 +93,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     own = (docs.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(text_column)).alias("text"))
            .join(F.broadcast(known), "id"))
     # Only term counts of a fixed size leave the executors, however long the texts.
-    rows = (computed(own, "text", [T.StructField("terms", T.BinaryType())], lambda: lambda texts: [[terms(x).tobytes() for x in texts]],
+    rows = (computed(own, "text", [T.StructField("terms", T.BinaryType())], lambda: lambda texts: [[terms(x).astype(np.float16).tobytes() for x in texts]],
                      ["id", "label"], raw=True).groupBy("id", "label").agg(F.min("terms").alias("terms")).orderBy("id").collect())
-    return Neighbours(np.stack([np.frombuffer(r["terms"], np.float32) for r in rows]), [r["label"] for r in rows]) if rows else None
+    if not rows:
+        return None
+    counts = np.empty((len(rows), _TERMS + _EXTRA), np.float32)
+    for i, row in enumerate(rows):
+        counts[i] = np.frombuffer(row["terms"], np.float16)
+    return Neighbours(counts, [r["label"] for r in rows])
 
 
 def rate_quality(docs: DataFrame, model: Neighbours | None, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
