@@ -5,9 +5,9 @@ is already committed is skipped, so the sink is exactly-once. Keyed results are
 read back by keeping, per key, the row of the latest epoch (update-mode
 aggregates) or the row with the highest sequence number (edits).
 
-``compact`` writes that current result as a snapshot, marked with the last
-epoch it covers; later reads combine the snapshot with the newer epochs only,
-so reading stays proportional to the result, not to the stream's history.
+``compact`` writes that current result as a snapshot in a folder named after the
+last epoch it covers; later reads combine the snapshot with the newer epochs
+only, so reading stays proportional to the result, not to the stream's history.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from cardlake.operators.choose import first_per_key
 from cardlake.sources.store import TableStore
 
 EPOCH = "_epoch"
-THROUGH = "_THROUGH_EPOCH"
+THROUGH = "through="
 
 
 def _epoch_of(path: str) -> int:
@@ -39,54 +39,55 @@ class EpochTable:
         if self.store.batch_committed(self.name, batch_id) is None:
             self.store.append_batch(self.name, batch_id, df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")))
 
-    def _base(self, schema: str) -> tuple[int, DataFrame | None]:
-        path = self.store.latest(self.compacted)
-        if path is None:
-            return -1, None
-        through = self.store.read_text(f"{path}/{THROUGH}")
-        df = self.store.read_path(path, f"{schema}, {EPOCH} BIGINT")
-        return (int(through) if through else -1), df
-
-    def rows(self, schema: str) -> DataFrame:
-        """The compacted snapshot (if any) and every epoch after it."""
-        through, base = self._base(schema)
-        newer = [p for p in self.store.committed_batches(self.name) if _epoch_of(p) > through]
-        rows = self.store.read_batches(newer, f"{schema}, {EPOCH} BIGINT")
-        return rows if base is None else base.unionByName(rows)
+    def newest(self) -> int:
+        """The last committed epoch, or -1 before the first."""
+        return max((_epoch_of(p) for p in self.store.committed_batches(self.name)), default=-1)
+
+    def _base(self, limit: int) -> tuple[int, str | None]:
+        """The newest snapshot that covers no epoch after ``limit``, and its last epoch."""
+        for folder in reversed(self.store.list_dirs(self.store.table_dir(self.compacted), THROUGH)):
+            through = int(folder.removeprefix(THROUGH))
+            path = self.store.latest(f"{self.compacted}/{folder}") if through <= limit else None
+            if path:
+                return through, path
+        return -1, None
+
+    def rows(self, schema: str, limit: int | None = None) -> DataFrame:
+        """The compacted snapshot (if any) and every epoch after it, up to ``limit`` when given."""
+        limit = self.newest() if limit is None else limit
+        through, path = self._base(limit)
+        full = f"{schema}, {EPOCH} BIGINT"
+        newer = [p for p in self.store.committed_batches(self.name) if through < _epoch_of(p) <= limit]
+        rows = self.store.read_batches(newer, full)
+        return rows if path is None else self.store.read_path(path, full).unionByName(rows)
 
     def latest(self, schema: str, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
         """Per key, the row of the latest epoch, or the first under ``order`` when given."""
-        rows = self.rows(schema)
-        cols = [c for c in rows.columns if c != EPOCH]
-        best = first_per_key(rows, list(keys), list(order) if order else [-F.col(EPOCH)], [*cols, EPOCH])
-        return best.select(*cols)
-
-    def compact(self, schema: str, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-        """Write the current result as a snapshot covering every committed epoch, and return it."""
-        through, base = self._base(schema)
-        epochs = [_epoch_of(p) for p in self.store.committed_batches(self.name)]
-        newest = max(epochs, default=-1)
-        if base is not None and newest <= through:
-            return base.drop(EPOCH)
-        rows = self.rows(schema)
-        cols = [c for c in rows.columns if c != EPOCH]
-        best = first_per_key(rows, list(keys), list(order) if order else [-F.col(EPOCH)], [*cols, EPOCH])
-        path = self.store.replace(self.compacted, best)
-        self.store.write_text(f"{path}/{THROUGH}", str(newest))
-        return self.store.read_path(path, f"{schema}, {EPOCH} BIGINT").drop(EPOCH)
+        return self._first(self.rows(schema), keys, order).drop(EPOCH)
+
+    @staticmethod
+    def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] | None) -> DataFrame:
+        return first_per_key(rows, list(keys), list(order) if order else [-F.col(EPOCH)], rows.columns)
+
+    def compact(self, schema: str, keys: Sequence[str], order: Sequence[Column] | None = None,
+                limit: int | None = None) -> DataFrame:
+        """Write the current result, as of epoch ``limit`` (default: the last), as a snapshot and return it."""
+        return self.compact_rows(schema, lambda rows: self._first(rows, keys, order), limit)
 
-    def compact_rows(self, schema: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write ``keep`` of the current rows as a snapshot covering every committed epoch; return it.
+    def compact_rows(self, schema: str, keep: Callable[[DataFrame], DataFrame], limit: int | None = None) -> DataFrame:
+        """Write ``keep`` of the rows up to epoch ``limit`` (default: the last) as a snapshot; return it.
 
-        For tables whose current content is a filter of everything written
-        (for example, objects of the fetches that still count).
+        For tables whose current content is a choice of everything written
+        (for example, objects of the fetches that still count). Tables that are
+        read together take one ``limit``, so a micro-batch committed meanwhile
+        counts for all of them or for none.
         """
-        through, base = self._base(schema)
-        newest = max((_epoch_of(p) for p in self.store.committed_batches(self.name)), default=-1)
-        if base is not None and newest <= through:
-            return base.drop(EPOCH)
-        path = self.store.replace(self.compacted, keep(self.rows(schema)))
-        self.store.write_text(f"{path}/{THROUGH}", str(newest))
+        limit = self.newest() if limit is None else limit
+        if limit < 0:
+            return self.rows(schema, limit).drop(EPOCH)
+        through, path = self._base(limit)
+        if through < limit:
+            path = self.store.replace(f"{self.compacted}/{THROUGH}{limit:012d}", keep(self.rows(schema, limit)))
         return self.store.read_path(path, f"{schema}, {EPOCH} BIGINT").drop(EPOCH)
 
     def read(self, schema: str) -> DataFrame:

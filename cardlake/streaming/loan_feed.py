@@ -58,13 +58,16 @@ def current_loans(store: TableStore) -> DataFrame:
 
     Both recorded tables are compacted on the way: the fetches to the one that
     counts per page, the objects to those of counted fetches, so the next read
-    starts from them plus newer micro-batches only.
+    starts from them plus newer micro-batches only. Both are read up to the same
+    micro-batch, so the stream may go on meanwhile.
     """
     latest = [F.col("FETCHED_AT").isNull(), -F.unix_micros("FETCHED_AT"), -F.col("FETCH_ID")]
-    counted = (EpochTable(store, FETCHES_TABLE).compact(FETCH_SCHEMA, ["PAGE_URL"], latest)
+    recorded = EpochTable(store, OBJECTS_TABLE)
+    # A micro-batch writes its objects after its fetches, so both are there.
+    limit = recorded.newest()
+    counted = (EpochTable(store, FETCHES_TABLE).compact(FETCH_SCHEMA, ["PAGE_URL"], latest, limit)
                .select("FETCH_ID"))
-    objects = EpochTable(store, OBJECTS_TABLE).compact_rows(
-        OBJECT_SCHEMA, lambda rows: rows.join(counted, "FETCH_ID", "left_semi"))
+    objects = recorded.compact_rows(OBJECT_SCHEMA, lambda rows: rows.join(counted, "FETCH_ID", "left_semi"), limit)
     return objects.join(counted, "FETCH_ID", "left_semi").select(*schemas.LOAN_COLUMNS)
 
 

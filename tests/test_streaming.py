@@ -120,3 +120,31 @@ def test_ingest_resumes_after_new_files_arrive(spark, sf001, tmp_path, warehouse
     assert first < distinct_ids
     assert out.count() == distinct_ids
     assert out.groupBy("TRANSACTION_ID").count().where("count > 1").count() == 0
+
+
+def test_loans_read_while_the_stream_goes_on_lose_nothing(spark, warehouse, monkeypatch):
+    from cardlake import schemas
+    from cardlake.streaming import loan_feed as stream_loans
+    from cardlake.streaming.epochs import EpochTable
+    fetches = EpochTable(warehouse, stream_loans.FETCHES_TABLE)
+    objects = EpochTable(warehouse, stream_loans.OBJECTS_TABLE)
+
+    def arrive(epoch):
+        fetches.write(spark.createDataFrame([(epoch, f"page{epoch}", None)], stream_loans.FETCH_SCHEMA), epoch)
+        loan = spark.createDataFrame([(epoch, f"A{epoch}")], "FETCH_ID bigint, Application_ID string")
+        rest = spark.createDataFrame([], stream_loans.OBJECT_SCHEMA)
+        objects.write(loan.unionByName(rest, allowMissingColumns=True).select("FETCH_ID", *schemas.LOAN_COLUMNS), epoch)
+
+    arrive(0)
+    compact = EpochTable.compact
+
+    def compact_then_arrive(self, *args):
+        done = compact(self, *args)
+        arrive(1)
+        return done
+
+    # a micro-batch is committed after the fetches were compacted, before the objects are
+    monkeypatch.setattr(EpochTable, "compact", compact_then_arrive)
+    assert {r.Application_ID for r in stream_loans.current_loans(warehouse).collect()} == {"A0"}
+    monkeypatch.undo()
+    assert {r.Application_ID for r in stream_loans.current_loans(warehouse).collect()} == {"A0", "A1"}
