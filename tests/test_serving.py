@@ -12,7 +12,7 @@ from cardlake.plans import serving
 def test_report_files_layout(spark, sf001, warehouse):
     rows = serving.export_request_reports(spark, sf001, warehouse)
     total = rows.count()
-    folder = warehouse.table_dir(serving.REPORTS_DIR).replace("file:", "")
+    folder = warehouse.latest(serving.REPORTS_DIR).replace("file:", "")
     keys = [r[0] for r in rows.select("report_key").distinct().collect()]
     assert keys
     for key in keys:
@@ -27,6 +27,7 @@ def test_report_files_layout(spark, sf001, warehouse):
     # a rerun replaces each key's file instead of adding one
     again = serving.export_request_reports(spark, sf001, warehouse)
     assert again.count() == total
+    folder = warehouse.latest(serving.REPORTS_DIR).replace("file:", "")
     assert all(len(glob.glob(os.path.join(folder, f"report_key={k}", "*.csv"))) == 1 for k in keys)
 
 
@@ -42,3 +43,26 @@ def test_status_rules(spark, sf001, warehouse):
         | ((F.col("REQUEST_KIND") == "ssn_profile") & (F.col("result_rows") > 1)))
     assert bad.count() == 0
     assert {r[0] for r in status.select("status").distinct().collect()} <= {"ok", "empty", "invalid"}
+
+
+def test_report_files_keep_odd_labels_and_drop_emptied_keys(spark, warehouse):
+    row = "report_key string, " + serving.REPORT_FILE_SCHEMA
+    labels = ["two\nlines", "", None, ' "quoted", \\ ', "a\rb", "plain"]
+    rows = spark.createDataFrame([("k1", "4", 1, 2, label, None, i, "20180101") for i, label in enumerate(labels)]
+                                 + [("k2", "4", 1, 2, "Gas", None, 9, "20180101")], row)
+    first = serving.read_report_files(spark, serving.write_report_files(rows, warehouse))
+    assert {r.TRANSACTION_ID: r.TRANSACTION_TYPE for r in first.where("report_key = 'k1'").collect()} == dict(enumerate(labels))
+    # k2 has no rows any more: the newest files hold none of it
+    serving.write_report_files(rows.where("report_key = 'k1'"), warehouse)
+    newest = serving.read_report_files(spark, warehouse.latest(serving.REPORTS_DIR))
+    assert {r.report_key for r in newest.collect()} == {"k1"}
+
+
+def test_repeated_requests_are_looked_up_once(spark, sf001):
+    from cardlake.plans import cleaning
+    from cardlake.plans.requests import requests_of
+    requests = requests_of(spark, sf001)
+    tables = cleaning.branches(spark, sf001), cleaning.transactions(spark, sf001)
+    again = requests.withColumn("REQUEST_ID", F.col("REQUEST_ID") + 1_000_000)
+    once = serving.report_rows(requests, *tables)
+    assert serving.report_rows(requests.unionByName(again), *tables).count() == once.count() > 0
