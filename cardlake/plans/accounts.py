@@ -131,14 +131,15 @@ def preview_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_customer_changes(spark: SparkSession, source_dir: str, as_of: datetime.datetime = DEFAULT_AS_OF,
                            store: TableStore | None = None) -> DataFrame:
-    """Apply the edits to the cleaned customers and write the result as a new customer snapshot.
+    """Apply the edits to the cleaned customers and write the result as the customer table's new snapshot.
 
-    Earlier snapshots stay readable in the store; the new one is returned.
+    Lookups over the loaded tables see the edits from then on. Earlier snapshots
+    stay readable in the store; the new one is returned.
     """
     store = store or TableStore.for_source(spark, source_dir)
     edited = apply_changes(cleaning.cardholders(spark, source_dir),
                            read_source(spark, source_dir, "profile_edits"), as_of)
-    path = store.replace(CUSTOMER_TABLE + "_edited", edited)
+    path = store.replace(CUSTOMER_TABLE, edited)
     return store.read_path(path, TABLE_SCHEMAS[CUSTOMER_TABLE])
 
 

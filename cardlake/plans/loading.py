@@ -97,6 +97,23 @@ def loaded_table(store: TableStore, name: str) -> DataFrame | None:
     return store.read(name, TABLE_SCHEMAS[name])
 
 
+CLEANERS = {
+    BRANCH_TABLE: cleaning.branches,
+    TRANSACTION_TABLE: cleaning.transactions,
+    CUSTOMER_TABLE: cleaning.cardholders,
+}
+
+
+def current_table(spark: SparkSession, source_dir: str, name: str, store: TableStore | None = None) -> DataFrame:
+    """The table as last loaded into ``store`` or, without a store, the cleaned source."""
+    if store is None:
+        return CLEANERS[name](spark, source_dir)
+    table = loaded_table(store, name)
+    if table is None:
+        raise LookupError(f"table {name} was never loaded into {store.root}")
+    return table
+
+
 def source_record_count(spark: SparkSession, source_dir: str, name: str,
                         source_format: str = "parquet") -> DataFrame:
     """Records in a source, counted without the declared schema.

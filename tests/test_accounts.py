@@ -98,3 +98,16 @@ def test_merge_is_idempotent_and_order_free(spark):
     keys = [(r.SSN, r.CREDIT_CARD_NO) for r in ab.collect()]
     assert sorted(keys) == [(1, "4000000000000001"), (1, "4000000000000002"), (2, "4000000000000003")]
     assert [r.FULL_STREET_ADDRESS for r in ab.collect() if r.CREDIT_CARD_NO == "4000000000000001"] == ["1 Oak"]
+
+
+def test_lookups_over_loaded_tables_see_applied_edits(spark, sf001, warehouse):
+    from cardlake.plans import accounts, loading, lookups
+    loading.load_cardholders(spark, sf001, warehouse)
+    before = lookups.account_details_job(spark, sf001, warehouse)
+    assert sorted(map(str, before.collect())) == sorted(map(str, lookups.account_details_job(spark, sf001).collect()))
+    edited = accounts.apply_customer_changes(spark, sf001, store=warehouse)
+    stamped = edited.where("LAST_UPDATED = TIMESTAMP '2024-02-01 00:00:00Z'").select("SSN").distinct()
+    wanted = stamped.selectExpr("SSN AS REQUEST_ID", "'ssn_profile' AS REQUEST_KIND", "SSN", "true AS ssn_ok")
+    seen = lookups.account_details(wanted, loading.current_table(spark, sf001, loading.CUSTOMER_TABLE, warehouse)).collect()
+    assert len(seen) == stamped.count() > 0 and all(r.LAST_UPDATED.year == 2024 for r in seen)
+    assert len(warehouse.versions(loading.CUSTOMER_TABLE)) == 2
