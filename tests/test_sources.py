@@ -184,3 +184,16 @@ def test_http_fetch_retries_transient_statuses(spark):
     got = sorted((r.PAGE_URL, r.HTTP_STATUS) for r in out.collect())
     assert got == [("u1", 200), ("u1", 503), ("u1", 503), ("u2", 404)]
     assert out.select("FETCH_ID").distinct().count() == 4
+
+
+def test_http_get_survives_bad_urls_and_bodies(tmp_path):
+    (tmp_path / "latin").write_bytes("é".encode("latin-1"))
+    assert http_feed.http_get("no url at all") == (0, None)
+    assert http_feed.http_get(None) == (0, None)
+    assert http_feed.http_get((tmp_path / "latin").as_uri()) == (200, None)
+
+
+def test_each_source_folder_has_its_own_embedded_database(spark):
+    from cardlake.plans.database import database_url
+    assert database_url(spark, "/a") == database_url(spark, "/a/") != database_url(spark, "/b")
+    assert database_url(spark, "/a", "jdbc:named") == "jdbc:named"
