@@ -33,10 +33,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     columns = list(columns or df.columns)
     rest = [c for c in columns if c not in keys]
-    parts = list(order)
-    for c in rest:
-        parts.extend(ascending(c))
-    sort_key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
-    payload = F.struct(*[F.col(c) for c in rest])
-    best = df.groupBy(*keys).agg(F.min(F.struct(sort_key.alias("key"), payload.alias("row"))).alias("best"))
-    return best.select(*keys, *[F.col(f"best.row.{c}").alias(c) for c in rest]).select(*columns)
+    parts = [p.alias(f"order{i}") for i, p in enumerate(order)]
+    for i, c in enumerate(rest):
+        missing, value = ascending(c)
+        parts += [missing.alias(f"missing{i}"), value.alias(f"value{i}")]
+    # The sort key holds every column, so the row is read back from it.
+    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("best"))
+    return best.select(*keys, *[F.col(f"best.value{i}").alias(c) for i, c in enumerate(rest)]).select(*columns)

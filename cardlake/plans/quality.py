@@ -42,24 +42,39 @@ def _all_columns_struct(df: DataFrame):
 
 
 def duplicate_transactions(raw: DataFrame) -> DataFrame:
-    """Transaction ids occurring in more than one raw row, and whether all copies are identical."""
+    """Transaction ids occurring in more than one raw row, and whether all copies are identical.
+
+    Ids are counted first; whole rows are compared for the repeated ids only.
+    """
+    repeated = (raw.groupBy(F.col("TRANSACTION_ID").alias("repeated_id")).agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
     row = _all_columns_struct(raw)
-    return (raw.groupBy("TRANSACTION_ID")
+    return (raw.join(repeated, F.col("TRANSACTION_ID").eqNullSafe(F.col("repeated_id")), "left_semi")
+            .groupBy("TRANSACTION_ID")
             .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
-            .where(F.col("copies") > 1)
             .select("TRANSACTION_ID", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
 
+def _unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Distinct values of a column that ``known``, a one-column table, lacks; NULL is not among them."""
+    return (rows.select(column).where(F.col(column).isNotNull()).distinct()
+            .join(known.toDF(column), column, "left_anti"))
+
+
 def orphan_transactions(raw_tx: DataFrame, raw_customers: DataFrame, raw_branches: DataFrame) -> DataFrame:
-    """Transaction rows whose SSN or branch code is NULL or unknown, with a flag for each."""
-    known_ssn = raw_customers.select(F.col("SSN").alias("CUST_SSN")).distinct().withColumn("_c", F.lit(True))
-    known_branch = raw_branches.select("BRANCH_CODE").distinct().withColumn("_b", F.lit(True))
+    """Transaction rows whose SSN or branch code is NULL or unknown, with a flag for each.
+
+    Unknown keys are found among the distinct ones; that short list, not the
+    whole customer table, is joined to the transactions.
+    """
+    unknown_ssn = _unknown(raw_tx, "CUST_SSN", raw_customers.select("SSN")).withColumn("_c", F.lit(True))
+    unknown_branch = _unknown(raw_tx, "BRANCH_CODE", raw_branches.select("BRANCH_CODE")).withColumn("_b", F.lit(True))
     flagged = (raw_tx.select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE")
-               .join(known_ssn, "CUST_SSN", "left")
-               .join(known_branch, "BRANCH_CODE", "left")
+               .join(unknown_ssn, "CUST_SSN", "left")
+               .join(unknown_branch, "BRANCH_CODE", "left")
                .select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE",
-                       F.col("_c").isNull().alias("missing_customer"),
-                       F.col("_b").isNull().alias("missing_branch")))
+                       (F.col("CUST_SSN").isNull() | F.col("_c").isNotNull()).alias("missing_customer"),
+                       (F.col("BRANCH_CODE").isNull() | F.col("_b").isNotNull()).alias("missing_branch")))
     return flagged.where(F.col("missing_customer") | F.col("missing_branch"))
 
 
