@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -22,39 +22,75 @@ WORDS_COUNTED = 200_000
 
 
 class Lattice:
-    """Piece probabilities (natural logs) and sums over all ways to cut a word into pieces."""
+    """Piece probabilities (natural logs) and sums over all ways to cut a word into pieces.
+
+    Words may come in any order. In sorted order each one goes on from the sums of
+    the letters that it shares with the one before.
+    """
 
     def __init__(self, logs: dict[bytes, float], end: float):
         self.logs, self.end, self.longest = logs, end, max(map(len, logs))
 
-    def log_probability(self, word: bytes) -> float:
-        return self._forward(b" " + word)[0][-1]
-
-    def _forward(self, text: bytes) -> tuple[list[float], list[list[tuple[float, int]]]]:
-        """Log of the summed probability of all segmentations of each prefix, and its terms by last piece."""
-        sums, ways, logs, longest, exp = [0.0], [[]], self.logs, self.longest, math.exp
-        for end in range(1, len(text) + 1):
-            terms = [(sums[start] + logs[piece], start) for start in range(end - longest if end > longest else 0, end)
-                     if (piece := text[start:end]) in logs]
-            top = max(terms)[0]
-            sums.append(top if len(terms) == 1 else top + math.log(sum([exp(t - top) for t, _ in terms])))
-            ways.append(terms)
-        return sums, ways
-
-    def add_expected(self, word: bytes, count: int, into: dict[bytes, float]) -> None:
-        """Add how often each piece is expected in ``count`` occurrences of a word."""
-        text = b" " + word
-        sums, ways = self._forward(text)
-        # The share of all segmentations that have a boundary at each place.
-        through = [0.0] * len(text) + [1.0]
-        for end in range(len(text), 0, -1):
-            if through[end] < 1e-6:
-                continue
-            for term, start in ways[end]:
-                share = through[end] * math.exp(term - sums[end])
-                through[start] += share
-                piece = text[start:end]
-                into[piece] = into.get(piece, 0.0) + count * share
+    def log_probabilities(self, words: Iterable[bytes]) -> Iterator[float]:
+        """Log of the summed probability of all segmentations of each word."""
+        last, sums = b"", [0.0]
+        for word in words:
+            text = b" " + word
+            del sums[_common(last, text) + 1:]
+            for end in range(len(sums), len(text) + 1):
+                top, terms = self._ways(text, end, sums)
+                sums.append(top + math.log(sum([weight for weight, _ in terms])))
+            yield sums[-1]
+            last = text
+
+    def expected_pieces(self, counted: Iterable[tuple[bytes, int]]) -> dict[bytes, float]:
+        """How often each piece is expected in words that occur so many times."""
+        found: dict[bytes, float] = {}
+        last, sums, ways = b"", [0.0], [[]]
+        # Expected number of boundaries at each place, over all words that start with these letters.
+        through = [0.0]
+
+        def leave(places: int) -> None:
+            for end in range(len(through) - 1, places, -1):
+                _, boundaries, terms = sums.pop(), through.pop(), ways.pop()
+                if boundaries < 1e-6:
+                    continue
+                boundaries /= sum([weight for weight, _ in terms])
+                for weight, start in terms:
+                    through[start] += boundaries * weight
+                    piece = last[start:end]
+                    found[piece] = found.get(piece, 0.0) + boundaries * weight
+
+        for word, count in counted:
+            text = b" " + word
+            leave(_common(last, text))
+            for end in range(len(sums), len(text) + 1):
+                top, terms = self._ways(text, end, sums)
+                sums.append(top + math.log(sum([weight for weight, _ in terms])))
+                ways.append(terms)
+                through.append(0.0)
+            through[-1] += count
+            last = text
+        leave(0)
+        return found
+
+    def _ways(self, text: bytes, end: int, sums: list[float]) -> tuple[float, list[tuple[float, int]]]:
+        """The last pieces that can end here: log of the likeliest way, and each one's weight against it and start."""
+        logs, longest, exp = self.logs, self.longest, math.exp
+        terms = [(sums[start] + logs[piece], start) for start in range(end - longest if end > longest else 0, end)
+                 if (piece := text[start:end]) in logs]
+        top = max(terms)[0]
+        return top, [(exp(term - top), start) for term, start in terms]
+
+
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the longest common start."""
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
 
 
 def starting_lattice(model_file: str) -> Lattice:
@@ -111,10 +147,8 @@ def _refit(words: DataFrame, lattice: Lattice, ends: int) -> Lattice:
     shared = words.sparkSession.sparkContext.broadcast(lattice)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, found = shared.value, {}
-        for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own.add_expected(word, n, found)
+        found = shared.value.expected_pieces(
+            pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.float64())],
                                          names=["piece", "n"])
 
@@ -143,7 +177,8 @@ def score_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", tex
     """
     spark = docs.sparkSession
     training = "crc32(coalesce(cast(`{}` as string), '')) % 10 != 0".format(id_column.replace("`", "``"))
-    counts = saved(count_words(docs, text_column, training), "word-counts")
+    # Sorted, as the lattice reuses the sums of common word starts.
+    counts = saved(count_words(docs, text_column, training).sortWithinPartitions("word"), "word-counts")
     ends = docs.agg(F.count_if(F.expr(training)).alias("trained"), F.count("*").alias("n")).first()
     totals = counts.agg(F.sum("trained").alias("trained"), F.sum("n").alias("n"), F.count_if(F.col("trained") > 0).alias("distinct")).first()
     tokens = (totals["trained"] or 0) + ends["trained"]
@@ -156,7 +191,7 @@ def score_texts(docs: DataFrame, model_file: str, id_column: str = "doc_id", tex
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            logs = [own.log_probability(word) / math.log(10) for word in batch.column(0).to_pylist()]
+            logs = [log / math.log(10) for log in own.log_probabilities(batch.column(0).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs, pa.float64())], names=["word", "trained", "n", "log"])
 
     words = saved(counts.mapInArrow(rate, "word binary, trained long, n long, log double"), "words")
