@@ -78,7 +78,7 @@ def monthly_billing_run(spark: SparkSession, source_dir: str, month: int | None
     tx = cleaning.transactions(spark, source_dir)
     if month is None:
         month = tx.agg(F.max("YEAR_MONTH")).first()[0] or 0
-    month_tx = tx.where(F.col("YEAR_MONTH") == F.lit(month))
+    month_tx = cleaning.transactions(spark, source_dir, months=(month, month)).where(F.col("YEAR_MONTH") == F.lit(month))
     totals = bill_totals(month_tx)
     statements = bill_statements(month_tx)
     if output_dir is None:
@@ -93,6 +93,12 @@ def monthly_billing_run(spark: SparkSession, source_dir: str, month: int | None
             .select(*BILL_KEYS, "month_year", "line_count", "total_bill", "total_text"))
 
 
+def card_bill(spark: SparkSession, source_dir: str, card: str, month: int) -> DataFrame:
+    """The statement of one card for one month (a YEAR_MONTH); no row without transactions."""
+    tx = cleaning.transactions(spark, source_dir, months=(month, month))
+    return bill_statements(tx.where((F.col("CREDIT_CARD_NO") == card) & (F.col("YEAR_MONTH") == month)))
+
+
 def bill_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bill_totals(cleaning.transactions(spark, source_dir))
 

@@ -6,7 +6,8 @@ kept and no row is filtered or deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake import functions as cf
 from cardlake import schemas
@@ -60,9 +61,28 @@ def branches(spark: SparkSession, source_dir: str, source_format: str = "parquet
     return clean_branches(read_source(spark, source_dir, "branch_master", source_format=source_format))
 
 
-def transactions(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
-    """Cleaned transactions of a source folder."""
-    return clean_transactions(read_source(spark, source_dir, "card_txn_raw", source_format=source_format))
+def transactions(spark: SparkSession, source_dir: str, source_format: str = "parquet",
+                 months: tuple[int, int] | None = None) -> DataFrame:
+    """Cleaned transactions of a source folder.
+
+    With ``months``, a first and a last YEAR_MONTH, the scan skips what can't lie between them.
+    """
+    raw = read_source(spark, source_dir, "card_txn_raw", source_format=source_format)
+    return clean_transactions(raw if months is None else raw.where(may_lie_in(*months)))
+
+
+def may_lie_in(first: int, last: int) -> Column:
+    """Whether a raw row may belong to the months between two YEAR_MONTH keys.
+
+    These are plain comparisons of YEAR and MONTH, so the scan itself applies
+    them. Rows with numbers that are no year or month always pass, as their keys
+    run into other months.
+    """
+    year, month = F.col("YEAR"), F.col("MONTH")
+    inside = year.between(first // 100, last // 100)
+    if first // 100 == last // 100:
+        inside = inside & month.between(first % 100, last % 100)
+    return inside | (month < 0) | (month > 99) | (year < 1000) | (year > 9999)
 
 
 def cardholders(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:

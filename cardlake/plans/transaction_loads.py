@@ -17,7 +17,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import schemas
@@ -69,49 +69,66 @@ def source_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(spark.read.format("parquet").load(path).inputFiles())
 
 
-def file_versions(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """Path, size and modification time of each file, so that a file replaced under its name counts as new."""
+def file_versions(spark: SparkSession, files: Sequence[str]) -> list[Row]:
+    """Path, size and modification time of each file in name order; a file replaced under its name counts as new."""
+    if not files:
+        return []
     found = spark.read.format("binaryFile").load(list(files)).select("path", "length", F.unix_micros("modificationTime"))
-    return sorted(" ".join(map(str, row)) for row in found.collect())
+    return sorted(found.collect())
 
 
-# Source files per batch or chunk: enough that each is one sizeable Spark job,
-# few enough that a stop loses little work.
-FILES_PER_BATCH = 64
+# Source bytes per batch or chunk: enough to keep a large cluster busy with one
+# job, few enough that a stop loses little work.
+BATCH_BYTES = 256 * 1024**3
 
 
-def file_groups(files: Sequence[str], per_group: int) -> list[list[str]]:
-    files = sorted(files)
-    return [files[i:i + per_group] for i in range(0, len(files), per_group)]
+def file_groups(versions: Sequence[Row], most_bytes: int) -> list[list[Row]]:
+    """Consecutive files in groups of at most so many bytes; a larger file is a group by itself."""
+    groups, size = [], 0
+    for version in versions:
+        size += version["length"]
+        if not groups or size > most_bytes:
+            groups.append([])
+            size = version["length"]
+        groups[-1].append(version)
+    return groups
+
+
+def _group_tag(group: Sequence[Row]) -> str:
+    return _tag([" ".join(map(str, version)) for version in group])
+
+
+def _read_group(spark: SparkSession, group: Sequence[Row]) -> DataFrame:
+    return clean_transactions(spark.read.schema(schemas.RAW_TRANSACTION).parquet(*[version["path"] for version in group]))
 
 
 def merge_transaction_batches(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Merge the raw transaction source into the merged table, one batch per group of source files.
+                              batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Merge the raw transaction source into the merged table, one batch per ``batch_bytes`` of source files.
 
     A batch is named by its files' versions, so merging the same files again is
     skipped outright, a file replaced under its name is merged anew, and a replay under another name adds no rows.
     """
     store = store or TableStore.for_source(spark, source_dir)
     merged = None
-    for group in file_groups(source_files(spark, source_path(source_dir, "card_txn_raw")), files_per_batch):
-        batch = clean_transactions(spark.read.schema(schemas.RAW_TRANSACTION).parquet(*group))
-        merged = merge_batch(store, batch, _tag(file_versions(spark, group)))
+    files = source_files(spark, source_path(source_dir, "card_txn_raw"))
+    for group in file_groups(file_versions(spark, files), batch_bytes):
+        merged = merge_batch(store, _read_group(spark, group), _group_tag(group))
     return merged if merged is not None else spark.createDataFrame([], TX_SCHEMA)
 
 
 def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore,
-                   files_per_chunk: int = FILES_PER_BATCH, max_chunks: int | None = None) -> DataFrame | None:
+                   chunk_bytes: int = BATCH_BYTES, max_chunks: int | None = None) -> DataFrame | None:
     """Load cleaned transactions from ``files``, resuming after the chunks already committed.
 
     Returns the published table, or None when this run stopped (``max_chunks``)
     before every chunk was written. Chunks are fixed by the sorted file list,
     so every restart of the same load sees the same chunks.
     """
-    files = sorted(files)
-    load_id = _tag([*(file_versions(spark, files) if files else []), str(files_per_chunk)])
+    versions = file_versions(spark, files)
+    load_id = _tag([_group_tag(versions), str(chunk_bytes)])
     table = f"{RESUMABLE_TABLE}/load={load_id}"
-    chunks = file_groups(files, files_per_chunk)
+    chunks = file_groups(versions, chunk_bytes)
     written = 0
     for n, chunk in enumerate(chunks):
         chunk_id = f"{n:06d}"
@@ -120,7 +137,7 @@ def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore,
         if max_chunks is not None and written >= max_chunks:
             log.info("load %s stopped with chunks left", load_id)
             return None
-        rows = clean_transactions(spark.read.schema(schemas.RAW_TRANSACTION).parquet(*chunk))
+        rows = _read_group(spark, chunk)
         store.append_batch(table, chunk_id, rows.hint("rebalance", "YEAR_MONTH"), ["YEAR_MONTH"])
         written += 1
     paths = [store.batch_committed(table, f"{n:06d}") for n in range(len(chunks))]

@@ -98,13 +98,13 @@ def test_resumable_load_stops_then_resumes(spark, sf001, tmp_path, warehouse):
     raw.repartition(4).write.parquet(str(src))
     files = transaction_loads.source_files(spark, str(src))
     assert len(files) == 4
-    assert transaction_loads.resumable_load(spark, files, warehouse, files_per_chunk=1, max_chunks=2) is None
+    assert transaction_loads.resumable_load(spark, files, warehouse, chunk_bytes=1, max_chunks=2) is None
     assert transaction_loads.read_published(warehouse) is None
-    done = transaction_loads.resumable_load(spark, files, warehouse, files_per_chunk=1)
+    done = transaction_loads.resumable_load(spark, files, warehouse, chunk_bytes=1)
     from cardlake.plans.cleaning import clean_transactions
     expected = sorted(map(tuple, clean_transactions(raw).collect()), key=repr)
     assert sorted(map(tuple, done.collect()), key=repr) == expected
-    again = transaction_loads.resumable_load(spark, files, warehouse, files_per_chunk=1)
+    again = transaction_loads.resumable_load(spark, files, warehouse, chunk_bytes=1)
     assert again.count() == len(expected)
 
 
