@@ -85,3 +85,23 @@ def test_pipeline_stages(spark, tmp_path):
     found = {r.doc_id: r.text for r in kept.collect()}
     assert set(found) == {0, 2, *range(4, 12), 50, 51} and found[4].endswith("<EMAIL>")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(found)
+
+
+def test_pipeline_drops_the_same_documents_however_files_are_split(spark, tmp_path):
+    texts = [" ".join(f"w{i}x{j}" for j in range(30 + 9 * i)) for i in range(8)]
+    rows = [(i, texts[i // 2]) for i in range(16)]
+    for row in rows:
+        spark.createDataFrame([row], "doc_id long, text string").coalesce(1).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    items = [(i, text) for i, text in enumerate(texts[:4])]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for stage, left in ((corpus_pipeline.keep_one_of_each, range(0, 16, 2)), (corpus_pipeline.drop_benchmark_leaks, range(8, 16))):
+        kept = stage(spark, docs, str(tmp_path))
+        # More cores or other settings by the time the result is read.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "8k")
+        try:
+            assert sorted(r.doc_id for r in kept.collect()) == list(left)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
