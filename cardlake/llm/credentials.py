@@ -21,8 +21,14 @@ STRONG = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
+# Labels start a word, also after an underscore (DB_USER) or as a capital within it (dbUser).
+_LABEL = r"(?:(?<![\p{L}\p{N}])|(?<=\p{Ll})(?=\p{Lu}))"
+# The value of a key or password: a whole PEM block too, but no service address.
+_HELD = (r"""["']?\x20*[:=]\x20*["']?(?![A-Za-z:]+://)"""
+         r"(-----BEGIN\x20[^-]+-----[\s\S]+?-----END\x20[^-]+-----|[A-Za-z0-9+/_.=-]+)")
 WEAK = {
-    "identifier": (r"(?i:\b(user|username|user_?id|login|client_?id|access_?key_?id))" + _ASSIGNED, 2, 3),
+    "secret": (_LABEL + r"(?i:(secret_?access_?key|secret_?key|private_?key|passphrase|pwd|pass))" + _HELD, 2, 1),
+    "identifier": (_LABEL + r"(?i:(user|user_?name|user_?id|login|client_?id|access_?key_?id))" + _ASSIGNED, 2, 3),
     "endpoint": (r"(?i:\b(https?|ftp|sftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp))://([A-Za-z0-9._~:/?#@%+=&-]+)", 2, 4),
 }
 # What the parts of a credential are: a secret needs something that says where or for whom it holds.
@@ -52,8 +58,9 @@ def find_credentials(docs: DataFrame, text_column: str = "text", keep: list[str]
     """Add ``credential_spans`` (kind, start, end), ordered by start and kind, to each row.
 
     Long assigned values, access key ids and long hexadecimal strings count by
-    themselves. A short assigned value, a user or client id, or a service
-    address counts only near complementary parts: a secret needs an identifier
+    themselves. A short assigned value, the value of a label such as "pwd" or
+    "private_key", a user or client id, or a service address counts only near
+    complementary parts: a secret needs an identifier
     or an endpoint within SCOPE characters, an identifier needs a secret, and an
     endpoint needs both. A null or empty text has no spans. ``keep`` names the
     columns to carry along (default: all).
