@@ -30,8 +30,16 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WEB = re.compile(r"[^\s\"'<>()\[\]{}|\\^`]+")
 _PERSONAL_WEB = re.compile(r"[^/]*@|[^/]+/(?:~|users?/|profiles?/|people/|in/|u/)[^/?#]+", re.I)
 _AFTER_CUE = re.compile(r"(?:[ \t]*(?:number|nummer|numéro|número|no|nr|num|id)\b\.?)?[ \t]*(?:is\b|[:=#])?[ \t]*", re.I)
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_NUMBER = re.compile(r"[A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,16}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_GROUP_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+# As many digits as the longest IBAN has, so a mistyped one is found whole.
+_NUMBER = re.compile(r"[A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,31}(?![A-Za-z0-9])")
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 def _anchors() -> ahocorasick.Automaton:
@@ -58,7 +66,17 @@ def _luhn(digits: str) -> bool:
 
 def _iban(text: str) -> bool:
     plain = text.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return (len(plain) == IBAN_LENGTHS.get(plain[:2], len(plain))
+            and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1)
+
+
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the IBAN at ``start`` ends. Capitals and digits after it look like more of it, so each group's end is tried."""
+    match = _IBAN.match(text, start)
+    if not match:
+        return None
+    ends = [m.start() for m in _GROUP_END.finditer(text, start + 15, match.end() + 1) if m.start() <= match.end()]
+    return next((end for end in reversed(ends) if _iban(text[start:end])), None)
 
 
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
@@ -108,9 +126,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
                 add("address", at, stop, bool(personal) and stop > last + 1)
         elif at >= end["account"] and not text[at - 1:at].isalpha() and not text[last + 1:last + 2].isalpha():
             start = _AFTER_CUE.match(text, last + 1).end()
-            match = _IBAN.match(text, start)
-            if match and _iban(match[0]):
-                add("account", start, match.end())
+            if stop := _iban_end(text, start):
+                add("account", start, stop)
             elif match := _NUMBER.match(text, start):
                 add("account", start, match.end())
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
