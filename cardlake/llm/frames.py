@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,27 @@ def computed(df: DataFrame, column: str, fields: list[T.StructField],
     return source.mapInArrow(run, T.StructType([*source.schema.fields[1:], *fields]))
 
 
+_written: list[str] | None = None
+
+
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """Lists the folders that ``saved`` makes within the block, in their order."""
+    global _written
+    outer, _written = _written, []
+    try:
+        yield _written
+    finally:
+        _written = outer
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that ``written_tables`` listed."""
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a result as a new Parquet table in the shared folder and return the table.
 
@@ -57,6 +79,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/cardlake-llm/{name}-{uuid.uuid4().hex}"
+    if _written is not None:
+        _written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cardlake.llm.components import connected_components
 from cardlake.llm.frames import computed, quoted, saved, table
+from cardlake.llm.places import at_places, placed
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -92,24 +93,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks of bounded size, where sketches rule pairs out and whole sets confirm
     the rest; each block reports only links that join something new.
     """
-    sets = saved(computed(docs, text_column, [
+    member = F.col("id")
+    rows = placed(docs.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(text_column)).alias("text")))
+    sets = saved(computed(rows, "text", [
         T.StructField("n_shingles", T.LongType()), T.StructField("signature", T.BinaryType()),
-        T.StructField("sketch", T.ArrayType(T.LongType()))], _describe, [id_column], raw=True), "shingles")
-    member = F.col(quoted(id_column))
+        T.StructField("sketch", T.ArrayType(T.LongType()))], _describe, ["id", "place"], raw=True), "shingles")
     candidates = saved(_candidates(sets), "candidates")
+    # One text for each set is read again.
     first = (sets.withColumn("node", F.xxhash64("signature")).join(candidates.select("node").distinct(), "node", "left_semi")
-             .groupBy("signature").agg(F.min(member).alias("first_id")).select("first_id").distinct())
-    first = saved(first, "first")
-    texts = docs.join(first, member.eqNullSafe(F.col("first_id")), "left_semi")
-    whole = computed(texts, text_column, [T.StructField("signature", T.BinaryType()),
-                                          T.StructField("shingles", T.BinaryType())], _whole_sets, [], raw=True)
+             .groupBy("signature").agg(F.min("place").alias("place")).select("place"))
+    whole = computed(at_places(rows, first), "text", [T.StructField("signature", T.BinaryType()),
+                                                      T.StructField("shingles", T.BinaryType())], _whole_sets, [], raw=True)
     groups = connected_components(_links(candidates, whole))
     labelled = (sets.select(member, "n_shingles", "signature")
                 .join(groups.withColumnRenamed("node", "signature"), "signature", "left")
                 .withColumn("component", F.coalesce("component", "signature")))
     smallest = labelled.groupBy("component").agg(F.min(member).alias("component_id"))
     return labelled.join(smallest, "component").select(
-        member, "n_shingles", "component_id", member.eqNullSafe(F.col("component_id")).alias("kept"))
+        member.alias(id_column), "n_shingles", "component_id", member.eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _candidates(sets: DataFrame) -> DataFrame:

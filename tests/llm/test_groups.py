@@ -1,5 +1,6 @@
 """Vector groups, graph components, chat trees, the lexicon file and the corpus pipeline."""
 
+import os
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ import corpus_pipeline
 from cardlake.llm import chat, vector_groups
 from cardlake.llm.components import connected_components
 from cardlake.llm.lexicon import Lexicon, compile_lexicon
+from cardlake.session import shared_dir
 
 
 def test_components_of_a_long_chain(spark):
@@ -84,7 +86,18 @@ def test_pipeline_stages(spark, tmp_path):
         assert kept.columns == docs.columns
     found = {r.doc_id: r.text for r in kept.collect()}
     assert set(found) == {0, 2, *range(4, 12), 50, 51} and found[4].endswith("<EMAIL>")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(found)
+    folder = f"{shared_dir(spark)}/cardlake-llm"
+    before = set(os.listdir(folder))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.count() == len(found)
+    # Nothing but the result stays.
+    assert len(set(os.listdir(folder)) - before) == 1
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    for name, columns in (("documents", "doc_id long, text string"), ("benchmark", "item_id long, text string"), ("labels", "doc_id long, quality int")):
+        spark.createDataFrame([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
 def test_pipeline_drops_the_same_documents_however_files_are_split(spark, tmp_path):
