@@ -7,7 +7,7 @@ YEAR_MONTH belong to no month and are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake import functions as cf
@@ -93,6 +93,34 @@ def monthly_billing_run(spark: SparkSession, source_dir: str, month: int | None
             .select(*BILL_KEYS, "month_year", "line_count", "total_bill", "total_text"))
 
 
+def closing_points(transactions: DataFrame) -> DataFrame:
+    """Per month, the smallest TRANSACTION_ID of any later month, after which its bills are out; none for the last one."""
+    first = (transactions.where(F.col("YEAR_MONTH").isNotNull()).groupBy("YEAR_MONTH")
+             .agg(F.min("TRANSACTION_ID").alias("first_id")))
+    # One row per month, so a single task orders them.
+    later = Window.orderBy(F.desc("YEAR_MONTH")).rowsBetween(Window.unboundedPreceding, -1)
+    return first.select("YEAR_MONTH", F.min("first_id").over(later).alias("billed_at"))
+
+
+def late_bill_corrections(transactions: DataFrame) -> DataFrame:
+    """Bills that late transactions have changed: what was issued, what came late and the corrected total.
+
+    A month is billed when the first transaction of any later month arrives, in
+    order of TRANSACTION_ID. Rows of the month with a greater id are late.
+    Copies count each time, NULL amounts count as rows without value.
+    """
+    late = F.coalesce(F.col("TRANSACTION_ID") > F.col("billed_at"), F.lit(False))
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("TRANSACTION_VALUE"))), F.lit(0)).cast("decimal(18,2)")
+
+    bills = (transactions.join(F.broadcast(closing_points(transactions)), "YEAR_MONTH").groupBy(*BILL_KEYS)
+             .agg(F.count_if(~late).alias("issued_count"), total(~late).alias("issued_total"),
+                  F.count_if(late).alias("late_count"), total(late).alias("late_total")))
+    return bills.where(F.col("late_count") > 0).withColumn(
+        "corrected_total", (F.col("issued_total") + F.col("late_total")).cast("decimal(18,2)"))
+
+
 def card_bill(spark: SparkSession, source_dir: str, card: str, month: int) -> DataFrame:
     """The statement of one card for one month (a YEAR_MONTH); no row without transactions."""
     tx = cleaning.transactions(spark, source_dir, months=(month, month))
@@ -107,6 +135,10 @@ def bill_statements_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return bill_statements(cleaning.transactions(spark, source_dir))
 
 
+def late_bill_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_bill_corrections(cleaning.transactions(spark, source_dir))
+
+
 _MONTH_YEAR_SQL = "lpad(CAST(YEAR_MONTH % 100 AS VARCHAR), 2, '0') || '-' || CAST(YEAR_MONTH // 100 AS VARCHAR)"
 
 BILL_TOTALS_SQL = f"""
@@ -122,3 +154,17 @@ SELECT *, CASE WHEN total_bill IS NOT NULL THEN '$' || CAST(total_bill AS VARCHA
 FROM ({BILL_TOTALS_SQL})
 WHERE YEAR_MONTH = (SELECT max(YEAR * 100 + MONTH) FROM card_txn_raw)
 """
+
+LATE_BILL_CORRECTIONS_SQL = f"""
+WITH t AS (SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE YEAR_MONTH IS NOT NULL),
+m AS (SELECT a.YEAR_MONTH, (SELECT min(TRANSACTION_ID) FROM t b WHERE b.YEAR_MONTH > a.YEAR_MONTH) AS billed_at
+      FROM (SELECT DISTINCT YEAR_MONTH FROM t) a),
+s AS (SELECT t.*, coalesce(TRANSACTION_ID > billed_at, false) AS late FROM t JOIN m ON t.YEAR_MONTH = m.YEAR_MONTH)
+SELECT CREDIT_CARD_NO, YEAR_MONTH,
+       count(*) FILTER (WHERE NOT late) AS issued_count,
+       coalesce(sum(TRANSACTION_VALUE) FILTER (WHERE NOT late), 0) AS issued_total,
+       count(*) FILTER (WHERE late) AS late_count,
+       coalesce(sum(TRANSACTION_VALUE) FILTER (WHERE late), 0) AS late_total,
+       coalesce(sum(TRANSACTION_VALUE), 0) AS corrected_total
+FROM s GROUP BY CREDIT_CARD_NO, YEAR_MONTH HAVING count(*) FILTER (WHERE late) > 0
+"""

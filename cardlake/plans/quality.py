@@ -7,11 +7,12 @@ combines map-side, so a key holding many rows is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake import functions as cf
 from cardlake import schemas
+from cardlake.operators.choose import first_per_key, latest_first
 from cardlake.plans import cleaning
 from cardlake.plans.cleaning import CLEAN_BRANCHES_SQL, CLEAN_CARDHOLDERS_SQL
 from cardlake.sources.tables import read_source
@@ -55,7 +56,7 @@ def duplicate_transactions(raw: DataFrame) -> DataFrame:
             .select("TRANSACTION_ID", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
 
-def _unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+def unknown_values(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """Distinct values of a column that ``known``, a one-column table, lacks; NULL is not among them."""
     return (rows.select(column).where(F.col(column).isNotNull()).distinct()
             .join(known.toDF(column), column, "left_anti"))
@@ -67,8 +68,8 @@ def orphan_transactions(raw_tx: DataFrame, raw_customers: DataFrame, raw_branche
     Unknown keys are found among the distinct ones; that short list, not the
     whole customer table, is joined to the transactions.
     """
-    unknown_ssn = _unknown(raw_tx, "CUST_SSN", raw_customers.select("SSN")).withColumn("_c", F.lit(True))
-    unknown_branch = _unknown(raw_tx, "BRANCH_CODE", raw_branches.select("BRANCH_CODE")).withColumn("_b", F.lit(True))
+    unknown_ssn = unknown_values(raw_tx, "CUST_SSN", raw_customers.select("SSN")).withColumn("_c", F.lit(True))
+    unknown_branch = unknown_values(raw_tx, "BRANCH_CODE", raw_branches.select("BRANCH_CODE")).withColumn("_b", F.lit(True))
     flagged = (raw_tx.select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE")
                .join(unknown_ssn, "CUST_SSN", "left")
                .join(unknown_branch, "BRANCH_CODE", "left")
@@ -88,16 +89,40 @@ def invalid_transaction_dates(raw: DataFrame) -> DataFrame:
             .where(F.col("problem").isNotNull()))
 
 
-def transaction_type_label_issues(raw: DataFrame, known: list[str] = schemas.TRANSACTION_TYPES) -> DataFrame:
-    """Labels that are NULL or not exactly a known type, with counts and the type they probably mean."""
+def known_type(label: str, known: list[str] = schemas.TRANSACTION_TYPES) -> Column:
+    """The known type that a label means, ignoring case and white space around it; NULL without one."""
     # (?U): any Unicode white space, not only ASCII blanks
-    trimmed = F.lower(F.regexp_replace("TRANSACTION_TYPE", r"(?U)^\s+|\s+$", ""))
+    trimmed = F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
     guess = F.lit(None).cast("string")
     for k in reversed(known):
         guess = F.when(trimmed == k.lower(), F.lit(k)).otherwise(guess)
+    return guess
+
+
+def transaction_type_label_issues(raw: DataFrame, known: list[str] = schemas.TRANSACTION_TYPES) -> DataFrame:
+    """Labels that are NULL or not exactly a known type, with counts and the type they probably mean."""
     return (raw.where(F.col("TRANSACTION_TYPE").isNull() | ~F.col("TRANSACTION_TYPE").isin(*known))
             .groupBy("TRANSACTION_TYPE").agg(F.count(F.lit(1)).alias("row_count"))
-            .select("TRANSACTION_TYPE", "row_count", guess.alias("matches")))
+            .select("TRANSACTION_TYPE", "row_count", known_type("TRANSACTION_TYPE", known).alias("matches")))
+
+
+def branch_contact_fixes(raw: DataFrame) -> DataFrame:
+    """Per branch, the ZIP code and phone of its current record, raw and cleaned, and whether cleaning changed them.
+
+    The current record has the latest LAST_UPDATED, then the smallest ZIP code
+    and phone (NULL last throughout).
+    """
+    current = first_per_key(raw.select("BRANCH_CODE", "BRANCH_ZIP", "BRANCH_PHONE", "LAST_UPDATED"), ["BRANCH_CODE"],
+                            latest_first("LAST_UPDATED"), ["BRANCH_CODE", "BRANCH_ZIP", "BRANCH_PHONE"])
+
+    def changed(clean: str, raw_value: str) -> Column:
+        return F.coalesce(F.col(clean) != F.col(raw_value), F.lit(False))
+
+    return current.select(
+        "BRANCH_CODE", F.col("BRANCH_ZIP").alias("raw_zip"), cf.pad_zip("BRANCH_ZIP").alias("clean_zip"),
+        F.col("BRANCH_PHONE").alias("raw_phone"), cf.format_phone("BRANCH_PHONE").alias("clean_phone"),
+    ).select("BRANCH_CODE", "raw_zip", "clean_zip", changed("clean_zip", "raw_zip").alias("zip_changed"),
+             "raw_phone", "clean_phone", changed("clean_phone", "raw_phone").alias("phone_changed"))
 
 
 def cardholder_duplicates(raw: DataFrame) -> DataFrame:
@@ -138,6 +163,10 @@ def branch_contact_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return branch_contact_flags(read_source(spark, source_dir, "branch_master"))
 
 
+def branch_contact_fixes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return branch_contact_fixes(read_source(spark, source_dir, "branch_master"))
+
+
 def duplicate_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_transactions(read_source(spark, source_dir, "card_txn_raw"))
 
@@ -187,6 +216,15 @@ SELECT BRANCH_CODE,
 FROM branch_master
 """
 
+BRANCH_CONTACT_FIXES_SQL = """
+SELECT BRANCH_CODE, BRANCH_ZIP AS raw_zip, lpad(BRANCH_ZIP, 5, '0') AS clean_zip,
+       coalesce(lpad(BRANCH_ZIP, 5, '0') <> BRANCH_ZIP, false) AS zip_changed, BRANCH_PHONE AS raw_phone,
+       '(' || substring(BRANCH_PHONE, 1, 3) || ')' || substring(BRANCH_PHONE, 4, 3) || '-' || substring(BRANCH_PHONE, 7, 4) AS clean_phone,
+       BRANCH_PHONE IS NOT NULL AS phone_changed
+FROM branch_master
+QUALIFY row_number() OVER (PARTITION BY BRANCH_CODE ORDER BY LAST_UPDATED DESC NULLS LAST, BRANCH_ZIP NULLS LAST, BRANCH_PHONE NULLS LAST) = 1
+"""
+
 DUPLICATE_TRANSACTIONS_SQL = """
 SELECT TRANSACTION_ID, count(*) AS copies,
        count(DISTINCT {'a': CREDIT_CARD_NO, 'b': DAY, 'c': MONTH, 'd': YEAR, 'e': CUST_SSN, 'f': BRANCH_CODE,

@@ -50,16 +50,19 @@ def card_reports(tx: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def card_analysis_reports(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def save_card_reports(store: TableStore, tx: DataFrame, customers: DataFrame) -> DataFrame:
     """Transaction-type, top-state and top-spender reports, each saved; also the two distinct counts."""
-    store = store or TableStore.for_source(spark, source_dir)
-    tx = cleaning.transactions(spark, source_dir)
-    customers = cleaning.cardholders(spark, source_dir)
     store.replace("reports/distinct_transaction_types", analytics.distinct_transaction_types(tx))
     store.replace("reports/distinct_states", analytics.distinct_states(customers))
     return _save_all(store, card_reports(tx, customers), CARD_REPORT_SCHEMA, "card_analysis")
 
 
+def card_analysis_reports(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The card reports over the cleaned sources."""
+    return save_card_reports(store or TableStore.for_source(spark, source_dir),
+                             cleaning.transactions(spark, source_dir), cleaning.cardholders(spark, source_dir))
+
+
 def _rate_rows(report: str, rate: DataFrame, labels: list[str]) -> DataFrame:
     stack = ", ".join(f"{i + 1}, '{name}', CAST({name} AS DOUBLE)" for i, name in enumerate(labels))
     return rate.select(F.lit(report).alias("report"),
@@ -86,11 +89,15 @@ def loan_reports(applications: DataFrame, tx: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def loan_analysis_reports(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def save_loan_reports(store: TableStore, applications: DataFrame, tx: DataFrame) -> DataFrame:
     """Approval, rejection, top-month and top-healthcare-branch reports, each saved."""
-    store = store or TableStore.for_source(spark, source_dir)
-    return _save_all(store, loan_reports(loans.loans(spark, source_dir), cleaning.transactions(spark, source_dir)),
-                     LOAN_REPORT_SCHEMA, "loan_analysis")
+    return _save_all(store, loan_reports(applications, tx), LOAN_REPORT_SCHEMA, "loan_analysis")
+
+
+def loan_analysis_reports(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The loan and trend reports over the cleaned sources."""
+    return save_loan_reports(store or TableStore.for_source(spark, source_dir), loans.loans(spark, source_dir),
+                             cleaning.transactions(spark, source_dir))
 
 
 def _card_sql() -> str:

@@ -83,6 +83,19 @@ class TableStore:
         finally:
             stream.close()
 
+    def files(self, pattern: str) -> list[str]:
+        """Files that match a path pattern."""
+        found = self._fs(pattern).globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found if status.isFile()]
+
+    def move(self, path: str, to: str) -> None:
+        if not self._fs(path).rename(self._path(path), self._path(to)):
+            raise OSError(f"could not move {path} to {to}")
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that the caller has made itself."""
+        self._fs(path).delete(self._path(path), True)
+
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{SUCCESS}")
 

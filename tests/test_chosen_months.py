@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake import __main__ as cli
 from cardlake import schemas
-from cardlake.plans import billing, cleaning, lookups, serving, transaction_loads
+from cardlake.plans import billing, cleaning, lookups, transaction_loads
 
 
 def test_month_filter_keeps_every_row_of_the_months(spark, tmp_path):
@@ -36,13 +36,6 @@ def test_one_card_is_billed_from_the_command_line(spark, sf001, tmp_path):
     assert saved.total_text == f"${bill.total_bill}" and len(saved.lines) == bill.line_count
 
 
-def test_bill_summaries_hold_one_total_per_file(spark, warehouse):
-    rows = spark.createDataFrame([("billing_42_072018", "42", 1.5), ("billing_42_072018", "42", 2.25), ("transactions_1_072018", "42", 9.0)],
-                                 "report_key string, CREDIT_CARD_NO string, TRANSACTION_VALUE double")
-    written = spark.read.options(**serving.CSV_OPTIONS).csv(serving.write_bill_summaries(rows, warehouse))
-    assert [tuple(r) for r in written.collect()] == [("42", "07-2018", "3.75", "billing_42_072018")]
-
-
 def test_files_are_grouped_by_bytes():
     versions = [{"path": str(i), "length": n} for i, n in enumerate([5, 5, 1, 20, 3])]
     assert [[v["length"] for v in g] for g in transaction_loads.file_groups(versions, 10)] == [[5, 5], [1], [20], [3]]

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cardlake import schemas
 from cardlake.plans import serving
 
 
@@ -16,9 +17,7 @@ def test_report_files_layout(spark, sf001, warehouse):
     keys = [r[0] for r in rows.select("report_key").distinct().collect()]
     assert keys
     for key in keys:
-        files = glob.glob(os.path.join(folder, f"report_key={key}", "*.csv"))
-        assert len(files) == 1, key
-        with open(files[0], newline="", encoding="utf-8") as f:
+        with open(os.path.join(folder, f"{key}.csv"), newline="", encoding="utf-8") as f:
             lines = list(csv.reader(f))
         assert lines[0] == ["CREDIT_CARD_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
                             "TRANSACTION_ID", "TIMEID"]
@@ -28,7 +27,31 @@ def test_report_files_layout(spark, sf001, warehouse):
     again = serving.export_request_reports(spark, sf001, warehouse)
     assert again.count() == total
     folder = warehouse.latest(serving.REPORTS_DIR).replace("file:", "")
-    assert all(len(glob.glob(os.path.join(folder, f"report_key={k}", "*.csv"))) == 1 for k in keys)
+    assert {os.path.basename(f) for f in glob.glob(os.path.join(folder, "*.csv"))} == {f"{k}.csv" for k in keys}
+
+
+def test_bill_summaries_under_their_names(spark, warehouse, tmp_path):
+    tx = [("4000000000000001", 1, 7, 2018, 1, 1, "Gas", 2.5, 1), ("4000000000000001", 2, 7, 2018, 1, 1, "Gas", 1.0, 2),
+          ("4000000000000002", 2, 7, 2018, 1, 1, "Gas", None, 3)]
+    asked = [(i, "card_month", None, month, card, None, None, None, None) for i, (month, card) in enumerate(
+        [("07-2018", "4000000000000001"), ("7-2018", "4000000000000001"), ("7-2018", "4000000000000002"), ("8-2018", "4000000000000001"),
+         ("7-2018", "4000 0000 0000 0001")])]
+
+    def export(folder, rows):
+        spark.createDataFrame(rows, schemas.RAW_TRANSACTION).write.parquet(f"{folder}/card_txn_raw.parquet")
+        spark.createDataFrame(asked, schemas.REPORT_REQUEST).write.parquet(f"{folder}/report_requests.parquet")
+        found = {r.report_key: r.total_bill for r in serving.export_bill_summaries(spark, folder, warehouse).collect()}
+        newest = warehouse.latest(serving.SUMMARIES_DIR).replace("file:", "")
+        return found, newest, {os.path.basename(f) for f in glob.glob(f"{newest}/*.csv")}
+
+    found, folder, names = export(str(tmp_path / "first"), tx)
+    assert names == {"billing_4000000000000001_072018.csv", "billing_4000000000000002_072018.csv"}
+    assert {k: v and float(v) for k, v in found.items()} == {"billing_4000000000000001_072018": 3.5, "billing_4000000000000002_072018": None}
+    with open(f"{folder}/billing_4000000000000001_072018.csv", encoding="utf-8") as f:
+        assert f.read().splitlines() == ["Credit Card Number,Month-Year,Total Bill Amount", "4000000000000001,07-2018,3.50"]
+    # A bill without rows has no file any more.
+    assert export(str(tmp_path / "second"), tx[2:])[2] == {"billing_4000000000000002_072018.csv"}
+    assert export(str(tmp_path / "third"), [])[0] == {}
 
 
 def test_status_rules(spark, sf001, warehouse):
@@ -50,11 +73,11 @@ def test_report_files_keep_odd_labels_and_drop_emptied_keys(spark, warehouse):
     labels = ["two\nlines", "", None, ' "quoted", \\ ', "a\rb", "plain"]
     rows = spark.createDataFrame([("k1", "4", 1, 2, label, None, i, "20180101") for i, label in enumerate(labels)]
                                  + [("k2", "4", 1, 2, "Gas", None, 9, "20180101")], row)
-    first = serving.read_report_files(spark, serving.write_report_files(rows, warehouse))
+    first = serving.read_report_files(warehouse, serving.write_report_files(rows, warehouse))
     assert {r.TRANSACTION_ID: r.TRANSACTION_TYPE for r in first.where("report_key = 'k1'").collect()} == dict(enumerate(labels))
     # k2 has no rows any more: the newest files hold none of it
     serving.write_report_files(rows.where("report_key = 'k1'"), warehouse)
-    newest = serving.read_report_files(spark, warehouse.latest(serving.REPORTS_DIR))
+    newest = serving.read_report_files(warehouse, warehouse.latest(serving.REPORTS_DIR))
     assert {r.report_key for r in newest.collect()} == {"k1"}
 
 
