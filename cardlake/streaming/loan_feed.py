@@ -36,16 +36,14 @@ def start_loan_feed(spark: SparkSession, pages_path: str, store: TableStore, tri
     quarantine = EpochTable(store, QUARANTINE_TABLE)
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
-        classified = loan_feed.classify_fetches(batch)
-        fetches.write(classified.where("usable").select("FETCH_ID", "PAGE_URL", "FETCHED_AT"), epoch)
-        parsed = loan_feed.feed_objects(classified)
-        objects.write(parsed.where("accepted").select("FETCH_ID", *schemas.LOAN_COLUMNS), epoch)
-        quarantine.write(
-            classified.where(~F.col("usable"))
-            .select("FETCH_ID", "PAGE_URL", "reason", F.lit(None).cast("string").alias("Application_ID"))
-            .unionByName(parsed.where(~F.col("accepted"))
-                         .select("FETCH_ID", "PAGE_URL", F.lit("bad_value").alias("reason"), "Application_ID")),
-            epoch)
+        # Parsed once for the three tables.
+        rows = loan_feed.parsed_rows(batch).persist()
+        try:
+            fetches.write(rows.where("usable").select("FETCH_ID", "PAGE_URL", "FETCHED_AT").distinct(), epoch)
+            objects.write(rows.where("accepted").select("FETCH_ID", *schemas.LOAN_COLUMNS), epoch)
+            quarantine.write(rows.where("reason IS NOT NULL").select("FETCH_ID", "PAGE_URL", "reason", "Application_ID"), epoch)
+        finally:
+            rows.unpersist()
 
     pages = read_stream(spark, pages_path, schemas.LOAN_FEED_PAGE, max_files_per_trigger)
     return (pages.writeStream.foreachBatch(load_batch)
