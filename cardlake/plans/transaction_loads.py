@@ -1,14 +1,13 @@
 """Transaction loads that survive replays and restarts.
 
 ``merge_transaction_batches`` upserts batches into a table keyed by
-TRANSACTION_ID: each batch writes only the ids the table does not hold yet,
-into its own committed folder, so replaying a batch adds nothing and the order
-of batches does not matter.
-
-``resume_transaction_load`` loads a source chunk by chunk (a chunk is a group
-of source files). Each chunk commits on its own, so a restart skips the chunks
-already written; the table is published, through a manifest, only when every
-chunk is in, so readers never see an unfinished load.
+TRANSACTION_ID: each batch writes only the ids that other batches lack, into its
+own partition, so replaying a batch adds nothing and the order of batches does
+not matter.
+
+``resume_transaction_load`` loads a source chunk by chunk (a chunk is a group of
+source files), each into a folder of its own. A restart skips the folders that
+Spark has marked as complete. Readers see the load once every chunk is in.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from cardlake import schemas
 from cardlake.plans.cleaning import clean_transactions
 from cardlake.plans.loading import TABLE_SCHEMAS, TRANSACTION_TABLE
+from cardlake.sources.batches import BATCH, BatchTable
 from cardlake.sources.store import TableStore
 from cardlake.sources.tables import source_path
 
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 TX_SCHEMA = TABLE_SCHEMAS[TRANSACTION_TABLE]
 MERGED_TABLE = "card_transaction_merged"
 RESUMABLE_TABLE = "card_transaction_load"
+# One row: the load that readers see.
+COMPLETE_LOADS = "card_transaction_complete_load"
 
 
 def _tag(parts: Sequence[str]) -> str:
@@ -46,22 +48,18 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: str, table: str =
     that anti-join; the list of touched months is small (one key per month),
     so it is taken to the driver and becomes a partition filter.
     """
-    if store.batch_committed(table, batch_id) is None:
-        fresh = batch.dropDuplicates(["TRANSACTION_ID"])
-        months = [r[0] for r in fresh.select("YEAR_MONTH").distinct().collect()]
-        known = [m for m in months if m is not None]
-        touched = F.col("YEAR_MONTH").isin(known)
-        if len(known) < len(months):
-            touched = touched | F.col("YEAR_MONTH").isNull()
-        current = (store.read_batches(store.committed_batches(table), TX_SCHEMA)
-                   .where(touched).select("TRANSACTION_ID", "YEAR_MONTH"))
-        cond = ((fresh["TRANSACTION_ID"] == current["TRANSACTION_ID"])
-                & fresh["YEAR_MONTH"].eqNullSafe(current["YEAR_MONTH"]))
-        new_rows = fresh.join(current, cond, "left_anti")
-        store.append_batch(table, batch_id, new_rows.hint("rebalance", "YEAR_MONTH"), ["YEAR_MONTH"])
-    else:
-        log.info("batch %s is already merged into %s", batch_id, table)
-    return store.read_batches(store.committed_batches(table), TX_SCHEMA).select(*schemas.TRANSACTION_COLUMNS)
+    merged = BatchTable(store, table, TX_SCHEMA, "STRING")
+    months = [r[0] for r in batch.select("YEAR_MONTH").distinct().collect()]
+    known = [m for m in months if m is not None]
+    touched = F.col("YEAR_MONTH").isin(known)
+    if len(known) < len(months):
+        touched = touched | F.col("YEAR_MONTH").isNull()
+    current = merged.rows().where(touched & (F.col(BATCH) != batch_id)).select("TRANSACTION_ID", "YEAR_MONTH")
+    fresh = batch.dropDuplicates(["TRANSACTION_ID"])
+    same = ((fresh["TRANSACTION_ID"] == current["TRANSACTION_ID"])
+            & fresh["YEAR_MONTH"].eqNullSafe(current["YEAR_MONTH"]))
+    merged.write(fresh.join(current, same, "left_anti").hint("rebalance", "YEAR_MONTH"), batch_id, ["YEAR_MONTH"])
+    return merged.rows().select(*schemas.TRANSACTION_COLUMNS)
 
 
 def source_files(spark: SparkSession, path: str) -> list[str]:
@@ -106,8 +104,9 @@ def merge_transaction_batches(spark: SparkSession, source_dir: str, store: Table
                               batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Merge the raw transaction source into the merged table, one batch per ``batch_bytes`` of source files.
 
-    A batch is named by its files' versions, so merging the same files again is
-    skipped outright, a file replaced under its name is merged anew, and a replay under another name adds no rows.
+    A batch is named by its files' versions, so merging the same files again
+    replaces their batch by the same rows, a file replaced under its name is
+    merged anew, and a replay under another name adds no rows.
     """
     store = store or TableStore.for_source(spark, source_dir)
     merged = None
@@ -126,31 +125,28 @@ def resumable_load(spark: SparkSession, files: Sequence[str], store: TableStore,
     so every restart of the same load sees the same chunks.
     """
     versions = file_versions(spark, files)
-    load_id = _tag([_group_tag(versions), str(chunk_bytes)])
-    table = f"{RESUMABLE_TABLE}/load={load_id}"
-    chunks = file_groups(versions, chunk_bytes)
+    load = f"{RESUMABLE_TABLE}/load={_tag([_group_tag(versions), str(chunk_bytes)])}"
     written = 0
-    for n, chunk in enumerate(chunks):
-        chunk_id = f"{n:06d}"
-        if store.batch_committed(table, chunk_id) is not None:
+    for n, chunk in enumerate(file_groups(versions, chunk_bytes)):
+        folder = f"{store.table_dir(load)}/chunk={n}"
+        if store.committed(folder):
             continue
         if max_chunks is not None and written >= max_chunks:
-            log.info("load %s stopped with chunks left", load_id)
+            log.info("%s stopped with chunks left", load)
             return None
-        rows = _read_group(spark, chunk)
-        store.append_batch(table, chunk_id, rows.hint("rebalance", "YEAR_MONTH"), ["YEAR_MONTH"])
+        # What a stopped write left in the folder goes.
+        _read_group(spark, chunk).hint("rebalance", "YEAR_MONTH").write.mode("overwrite").partitionBy("YEAR_MONTH").parquet(folder)
         written += 1
-    paths = [store.batch_committed(table, f"{n:06d}") for n in range(len(chunks))]
-    store.publish_manifest(RESUMABLE_TABLE, paths)
+    store.replace(COMPLETE_LOADS, spark.createDataFrame([(load,)], "load string"))
     return read_published(store)
 
 
 def read_published(store: TableStore) -> DataFrame | None:
-    """The last fully published resumable load, or None."""
-    paths = store.latest_manifest(RESUMABLE_TABLE)
-    if paths is None:
+    """The last load with all of its chunks, or None."""
+    complete = store.read(COMPLETE_LOADS)
+    if complete is None or not store.exists(path := store.table_dir(complete.first()["load"])):
         return None
-    return store.read_batches(paths, TX_SCHEMA).select(*schemas.TRANSACTION_COLUMNS)
+    return store.read_path(path, f"{TX_SCHEMA}, chunk INT").select(*schemas.TRANSACTION_COLUMNS)
 
 
 def resume_transaction_load(spark: SparkSession, source_dir: str, store: TableStore | None = None,

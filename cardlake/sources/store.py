@@ -3,12 +3,11 @@
 Each ``replace`` writes a new snapshot folder ``<table>/version=<id>``. Spark's
 file committer marks a finished job with ``_SUCCESS``; readers take the newest
 committed snapshot, so a failed or running write is never seen and earlier
-snapshots stay readable. Appended tables keep one committed folder per batch.
+snapshots stay readable.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -25,14 +24,6 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _common_table_dir(paths: Sequence[str]) -> str:
-    """The table folder above ``.../batch=<id>/attempt=<id>`` folders."""
-    bases = {p.rstrip("/").rsplit("/batch=", 1)[0] for p in paths}
-    if len(bases) != 1:
-        raise ValueError(f"batch folders of several tables: {sorted(bases)}")
-    return bases.pop()
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,17 +63,6 @@ class TableStore:
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str | None:
-        if not self.exists(path):
-            return None
-        fs = self._fs(path)
-        jvm = self.spark.sparkContext._jvm
-        stream = fs.open(self._path(path))
-        try:
-            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
     def files(self, pattern: str) -> list[str]:
         """Files that match a path pattern."""
         found = self._fs(pattern).globStatus(self._path(pattern)) or []
@@ -151,62 +131,3 @@ class TableStore:
         if df is not None:
             df.createOrReplaceTempView(view or name.replace("/", "_"))
         return df
-
-    # -- appended tables: one committed folder per batch --
-    def append_batch(self, name: str, batch_id: str, df: DataFrame,
-                     partition_by: Sequence[str] = ()) -> str:
-        """Write one batch into its own attempt folder; a committed attempt is final."""
-        path = f"{self.table_dir(name)}/batch={batch_id}/attempt={new_version()}"
-        writer = df.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        return path
-
-    def batch_committed(self, name: str, batch_id: str) -> str | None:
-        """The committed attempt folder of a batch, if any (the first one wins)."""
-        base = f"{self.table_dir(name)}/batch={batch_id}"
-        for attempt in self.list_dirs(base, "attempt="):
-            if self.committed(f"{base}/{attempt}"):
-                return f"{base}/{attempt}"
-        return None
-
-    def committed_batches(self, name: str) -> list[str]:
-        out = []
-        for batch in self.list_dirs(self.table_dir(name), "batch="):
-            found = self.batch_committed(name, batch[len("batch="):])
-            if found:
-                out.append(found)
-        return out
-
-    def read_batches(self, paths: Sequence[str], schema: str) -> DataFrame:
-        """Read a set of batch folders of one table as one table with the given schema.
-
-        The folders share the table folder as their base path, so the
-        ``batch=``/``attempt=`` levels and any partition columns below them
-        are discovered consistently; only the schema's columns are kept.
-        """
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        base = _common_table_dir(paths)
-        df = self.spark.read.format("parquet").option("basePath", base).schema(schema).load(list(paths))
-        names = [f.name for f in self.spark.createDataFrame([], schema).schema.fields]
-        return df.select(*names)
-
-    # -- manifests: a published list of folders that together form a table --
-    def publish_manifest(self, name: str, paths: Sequence[str]) -> str:
-        path = f"{self.table_dir(name)}/manifest-{new_version()}.json"
-        self.write_text(path, json.dumps({"paths": list(paths)}))
-        return path
-
-    def latest_manifest(self, name: str) -> list[str] | None:
-        base = self.table_dir(name)
-        if not self.exists(base):
-            return None
-        names = sorted(
-            s.getPath().getName() for s in self._fs(base).listStatus(self._path(base))
-            if s.getPath().getName().startswith("manifest-")
-        )
-        if not names:
-            return None
-        return json.loads(self.read_text(f"{base}/{names[-1]}"))["paths"]

@@ -17,16 +17,19 @@ from cardlake.operators.choose import first_per_key
 from cardlake.plans import cleaning
 from cardlake.plans.accounts import preview_changes
 from cardlake.plans.customers import current_customers
+from cardlake.sources.batches import BatchTable
 from cardlake.sources.store import TableStore
 from cardlake.sources.tables import source_path
-from cardlake.streaming.epochs import EpochTable
 from cardlake.streaming.sources import read_stream
 from cardlake.streaming.transactions import RUN_TO_END, checkpoint_dir
 
-VALUES_SCHEMA = "SSN BIGINT, FIELD STRING, value STRING, CHANGE_SEQ BIGINT, SUBMITTED_AT TIMESTAMP"
-REFUSED_SCHEMA = "CHANGE_SEQ BIGINT, SSN BIGINT, FIELD STRING, NEW_VALUE STRING, status STRING"
-VALUES_TABLE = "stream/profile_edit_values"
-REFUSED_TABLE = "stream/profile_edit_refused"
+CHECKED_SCHEMA = ("CHANGE_SEQ BIGINT, SSN BIGINT, FIELD STRING, NEW_VALUE STRING, proposed_value STRING, status STRING, "
+                  "SUBMITTED_AT TIMESTAMP")
+
+
+def checked_edits(store: TableStore) -> BatchTable:
+    """Every edit that has arrived, with its status and the value to store."""
+    return BatchTable(store, "stream/profile_edits", CHECKED_SCHEMA)
 
 
 def start_profile_edits(spark: SparkSession, edits_path: str, customers: DataFrame, store: TableStore,
@@ -36,33 +39,28 @@ def start_profile_edits(spark: SparkSession, edits_path: str, customers: DataFra
     ``customers`` should be a stored table (for example the current customer
     rows): it is read again for every micro-batch.
     """
-    values = EpochTable(store, VALUES_TABLE)
-    refused = EpochTable(store, REFUSED_TABLE)
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        preview = preview_changes(batch, customers).join(
-            batch.select("CHANGE_SEQ", "SUBMITTED_AT"), "CHANGE_SEQ")
-        refused.write(preview.where(F.col("status") != "accepted")
-                      .select("CHANGE_SEQ", "SSN", "FIELD", "NEW_VALUE", "status"), epoch)
-        accepted = preview.where(F.col("status") == "accepted").select(
-            "SSN", "FIELD", F.col("proposed_value").alias("value"), "CHANGE_SEQ", "SUBMITTED_AT")
-        values.write(first_per_key(accepted, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")]), epoch)
+    checked = checked_edits(store)
+
+    def check_batch(batch: DataFrame, number: int) -> None:
+        preview = preview_changes(batch, customers).drop("current_value")
+        checked.write(preview.join(batch.select("CHANGE_SEQ", "SUBMITTED_AT"), "CHANGE_SEQ"), number)
 
     edits = read_stream(spark, edits_path, schemas.PROFILE_EDIT, max_files_per_trigger)
-    return (edits.writeStream.foreachBatch(apply_batch)
+    return (edits.writeStream.foreachBatch(check_batch)
             .option("checkpointLocation", checkpoint_dir(store, "profile_edits"))
             .trigger(**trigger).start())
 
 
 def current_profile_values(store: TableStore) -> DataFrame:
-    """The latest accepted value per (SSN, FIELD) as of the last committed micro-batch."""
-    current = EpochTable(store, VALUES_TABLE).compact(VALUES_SCHEMA, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")])
-    return current.select("SSN", "FIELD", "value", "CHANGE_SEQ", "SUBMITTED_AT")
+    """The latest accepted value per (SSN, FIELD) so far."""
+    accepted = checked_edits(store).rows().where("status = 'accepted'").select(
+        "SSN", "FIELD", F.col("proposed_value").alias("value"), "CHANGE_SEQ", "SUBMITTED_AT")
+    return first_per_key(accepted, ["SSN", "FIELD"], [-F.col("CHANGE_SEQ")])
 
 
 def refused_edits(store: TableStore) -> DataFrame:
     """Every refused edit with its status."""
-    return EpochTable(store, REFUSED_TABLE).read(REFUSED_SCHEMA).drop("_epoch")
+    return checked_edits(store).rows().where("status != 'accepted'").select("CHANGE_SEQ", "SSN", "FIELD", "NEW_VALUE", "status")
 
 
 def stream_profile_edits(spark: SparkSession, source_dir: str, store: TableStore | None = None,

@@ -1,72 +1,48 @@
 """Streaming loan feed: fetches are parsed as they arrive and later fetches supersede earlier ones.
 
-Each micro-batch records its usable fetches, their accepted applications and
-its quarantine (unusable fetches and rejected objects). The current loan table
-keeps, per page, the rows of its usable fetch with the latest FETCHED_AT, then
-highest FETCH_ID, across all batches, which is exactly the batch load's rule.
+Each micro-batch records its parsed fetches and objects. The current loan table
+is made of all of them by the rules of the batch load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake import schemas
 from cardlake.sources import loan_feed
+from cardlake.sources.batches import BatchTable
 from cardlake.sources.store import TableStore
 from cardlake.sources.tables import source_path
-from cardlake.streaming.epochs import EpochTable
 from cardlake.streaming.sources import read_stream
 from cardlake.streaming.transactions import RUN_TO_END, checkpoint_dir
 
-FETCH_SCHEMA = "FETCH_ID BIGINT, PAGE_URL STRING, FETCHED_AT TIMESTAMP"
-OBJECT_SCHEMA = "FETCH_ID BIGINT, " + schemas.LOAN_APPLICATION
-QUARANTINE_SCHEMA = "FETCH_ID BIGINT, PAGE_URL STRING, reason STRING, Application_ID STRING"
-FETCHES_TABLE = "stream/loan_fetches"
-OBJECTS_TABLE = "stream/loan_objects"
-QUARANTINE_TABLE = "stream/loan_quarantine"
+ROW_SCHEMA = ("FETCH_ID BIGINT, PAGE_URL STRING, FETCHED_AT TIMESTAMP, usable BOOLEAN, reason STRING, accepted BOOLEAN, "
+              + schemas.LOAN_APPLICATION)
+
+
+def recorded_rows(store: TableStore) -> BatchTable:
+    return BatchTable(store, "stream/loan_rows", ROW_SCHEMA)
 
 
 def start_loan_feed(spark: SparkSession, pages_path: str, store: TableStore, trigger: dict = RUN_TO_END,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start loading the feed-page files under ``pages_path``."""
-    fetches = EpochTable(store, FETCHES_TABLE)
-    objects = EpochTable(store, OBJECTS_TABLE)
-    quarantine = EpochTable(store, QUARANTINE_TABLE)
-
-    def load_batch(batch: DataFrame, epoch: int) -> None:
-        # Parsed once for the three tables.
-        rows = loan_feed.parsed_rows(batch).persist()
-        try:
-            fetches.write(rows.where("usable").select("FETCH_ID", "PAGE_URL", "FETCHED_AT").distinct(), epoch)
-            objects.write(rows.where("accepted").select("FETCH_ID", *schemas.LOAN_COLUMNS), epoch)
-            quarantine.write(rows.where("reason IS NOT NULL").select("FETCH_ID", "PAGE_URL", "reason", "Application_ID"), epoch)
-        finally:
-            rows.unpersist()
-
+    recorded = recorded_rows(store)
     pages = read_stream(spark, pages_path, schemas.LOAN_FEED_PAGE, max_files_per_trigger)
-    return (pages.writeStream.foreachBatch(load_batch)
+    return (pages.writeStream.foreachBatch(lambda batch, number: recorded.write(loan_feed.parsed_rows(batch), number))
             .option("checkpointLocation", checkpoint_dir(store, "loan_feed"))
             .trigger(**trigger).start())
 
 
 def current_loans(store: TableStore) -> DataFrame:
-    """Per page, the applications of its latest usable fetch, as of the last committed micro-batch.
+    """Per page, the applications of its latest usable fetch so far."""
+    return loan_feed.loan_rows(recorded_rows(store).rows())
+
 
-    Both recorded tables are compacted on the way: the fetches to the one that
-    counts per page, the objects to those of counted fetches, so the next read
-    starts from them plus newer micro-batches only. Both are read up to the same
-    micro-batch, so the stream may go on meanwhile.
-    """
-    latest = [F.col("FETCHED_AT").isNull(), -F.unix_micros("FETCHED_AT"), -F.col("FETCH_ID")]
-    recorded = EpochTable(store, OBJECTS_TABLE)
-    # A micro-batch writes its objects after its fetches, so both are there.
-    limit = recorded.newest()
-    counted = (EpochTable(store, FETCHES_TABLE).compact(FETCH_SCHEMA, ["PAGE_URL"], latest, limit)
-               .select("FETCH_ID"))
-    objects = recorded.compact_rows(OBJECT_SCHEMA, lambda rows: rows.join(counted, "FETCH_ID", "left_semi"), limit)
-    return objects.join(counted, "FETCH_ID", "left_semi").select(*schemas.LOAN_COLUMNS)
+def quarantine(store: TableStore) -> DataFrame:
+    """Unusable fetches and refused objects so far, with their reason."""
+    return loan_feed.feed_rejects(recorded_rows(store).rows())
 
 
 def stream_loan_feed(spark: SparkSession, source_dir: str, store: TableStore | None = None,

@@ -58,35 +58,37 @@ def test_profile_edits_stream_matches_batch(spark, sf001, tmp_path, warehouse):
     assert refused == {(r.CHANGE_SEQ, r.status) for r in batch.where("status != 'accepted'").collect()}
 
 
-def test_epoch_table_compaction(spark, warehouse):
-    from cardlake.streaming.epochs import EpochTable
+def test_a_repeated_batch_replaces_itself(spark, warehouse):
+    from cardlake.sources.batches import BatchTable
     schema = "k string, v bigint"
-    t = EpochTable(warehouse, "s/agg")
-    t.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    t.write(spark.createDataFrame([("a", 2)], schema), 1)
-    t.write(spark.createDataFrame([("a", 9)], schema), 1)  # a replayed epoch is skipped
-    assert sorted(map(tuple, t.compact(schema, ["k"]).collect())) == [("a", 2), ("b", 1)]
-    t.write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
-    assert sorted(map(tuple, t.latest(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
-    assert sorted(map(tuple, t.compact(schema, ["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
-    assert t.rows(schema).count() == 3
+    table = BatchTable(warehouse, "s/agg", schema)
+    assert table.latest(["k"]).count() == 0
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("b", 3), ("c", 1)]]):
+        table.write(spark.createDataFrame(rows, schema), batch)
+        table.write(spark.createDataFrame(rows, schema), batch)
+    assert table.rows().count() == 5
+    assert sorted(map(tuple, table.latest(["k"]).collect())) == [("a", 2), ("b", 3), ("c", 1)]
 
 
 def test_running_aggregate_updates_as_files_arrive(spark, sf001, tmp_path, warehouse):
     raw = spark.read.parquet(f"{sf001}/card_txn_raw.parquet")
     folder = str(tmp_path / "incoming")
     raw.where("TRANSACTION_ID % 2 = 0").coalesce(1).write.parquet(folder)
-    query = transactions.start_aggregate(spark, folder, warehouse, transactions.BILL_TOTALS,
-                                         trigger={"processingTime": "1 second"})
+    often = {"processingTime": "1 second"}
+    ingest = transactions.start_transaction_ingest(spark, folder, warehouse, often)
+    ingest.processAllAvailable()
+    query = transactions.start_aggregate(spark, warehouse, transactions.BILL_TOTALS, often)
     try:
         query.processAllAvailable()
         half = transactions.current_aggregate(warehouse, transactions.BILL_TOTALS).collect()
         # the rest arrives later, with late copies of rows already seen
         raw.where("TRANSACTION_ID % 2 = 1").union(raw.limit(20)).coalesce(1).write.mode("append").parquet(folder)
+        ingest.processAllAvailable()
         query.processAllAvailable()
         full = transactions.current_aggregate(warehouse, transactions.BILL_TOTALS)
     finally:
         query.stop()
+        ingest.stop()
     expected = billing.bill_totals(cleaning.transactions(spark, sf001).dropDuplicates(["TRANSACTION_ID"]))
     assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert len(half) < full.count()
@@ -120,31 +122,3 @@ def test_ingest_resumes_after_new_files_arrive(spark, sf001, tmp_path, warehouse
     assert first < distinct_ids
     assert out.count() == distinct_ids
     assert out.groupBy("TRANSACTION_ID").count().where("count > 1").count() == 0
-
-
-def test_loans_read_while_the_stream_goes_on_lose_nothing(spark, warehouse, monkeypatch):
-    from cardlake import schemas
-    from cardlake.streaming import loan_feed as stream_loans
-    from cardlake.streaming.epochs import EpochTable
-    fetches = EpochTable(warehouse, stream_loans.FETCHES_TABLE)
-    objects = EpochTable(warehouse, stream_loans.OBJECTS_TABLE)
-
-    def arrive(epoch):
-        fetches.write(spark.createDataFrame([(epoch, f"page{epoch}", None)], stream_loans.FETCH_SCHEMA), epoch)
-        loan = spark.createDataFrame([(epoch, f"A{epoch}")], "FETCH_ID bigint, Application_ID string")
-        rest = spark.createDataFrame([], stream_loans.OBJECT_SCHEMA)
-        objects.write(loan.unionByName(rest, allowMissingColumns=True).select("FETCH_ID", *schemas.LOAN_COLUMNS), epoch)
-
-    arrive(0)
-    compact = EpochTable.compact
-
-    def compact_then_arrive(self, *args):
-        done = compact(self, *args)
-        arrive(1)
-        return done
-
-    # a micro-batch is committed after the fetches were compacted, before the objects are
-    monkeypatch.setattr(EpochTable, "compact", compact_then_arrive)
-    assert {r.Application_ID for r in stream_loans.current_loans(warehouse).collect()} == {"A0"}
-    monkeypatch.undo()
-    assert {r.Application_ID for r in stream_loans.current_loans(warehouse).collect()} == {"A0", "A1"}
