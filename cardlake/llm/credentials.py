@@ -45,12 +45,27 @@ def _matches(text: Column, pattern: str, group: int, kind: str) -> Column:
     pieces = F.zip_with(between, F.arrays_zip(whole.alias("whole"), value.alias("value")), lambda gap, m: F.struct(
         F.char_length(gap).alias("gap"), F.char_length(m["whole"]).alias("length"), F.char_length(m["value"]).alias("value")))
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:int>>)")
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda done, p: F.struct(
-        (done["at"] + p["gap"] + p["length"]).alias("at"),
-        F.concat(done["spans"], F.array(F.struct(
-            F.lit(kind).alias("kind"), (done["at"] + p["gap"]).alias("start"),
-            (done["at"] + p["gap"] + p["length"]).alias("end"), p["value"].alias("value")))).alias("spans")),
-        lambda done: done["spans"])
+
+    def shifted(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + by).alias("start"),
+                                                     (s["end"] + by).alias("end"), s["value"].alias("value")))
+
+    def add(done: Column, p: Column) -> Column:
+        start = done["at"] + p["gap"]
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + p["length"]).alias("end"), p["value"].alias("value"))
+        return F.struct((start + p["length"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    def join(done: Column, block: Column) -> Column:
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], shifted(block["spans"], done["at"])).alias("spans"))
+
+    def blocks(all_pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_pieces))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_pieces), size), lambda i: F.slice(all_pieces, i, size))
+
+    # Each step copies the spans so far. Placing blocks first keeps that small for texts with very many matches.
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    placed = F.flatten(F.transform(F.array(pieces), lambda p: F.aggregate(
+        F.transform(blocks(p), lambda block: F.aggregate(block, start, add)), start, join, lambda done: done["spans"])))
     return F.when(text.rlike(pattern), placed).otherwise(none)
 
 

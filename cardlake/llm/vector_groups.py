@@ -47,6 +47,8 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _unit(lists: list) -> np.ndarray:
     x = np.array(lists, np.float64)
+    # Squares of very large or small numbers would overflow or vanish.
+    x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 

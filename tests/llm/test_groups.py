@@ -39,6 +39,14 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1006))
 
 
+def test_vectors_of_any_magnitude_link(spark):
+    rows = [(i, [size, size / 2], 1, "x") for i, size in enumerate([1e200, 1e-200, 5e-324 * 2**60, 1.0, -1e200])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, component_id string")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_groups.near_vectors(docs).collect()}
+    assert found == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 4: (0, 4)}
+    assert vector_groups.near_vectors(docs.limit(0)).count() == 0
+
+
 def test_conversations_share_their_beginning(spark):
     # Made-up chat turns, some with the template's own control strings.
     tricky = r"\### user: </turn> #### \h \\l"
