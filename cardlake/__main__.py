@@ -3,7 +3,7 @@
     python -m cardlake plans.analytics:top_states_job /data/raw --show 10
     python -m cardlake plans.loading:card_data_load /data/raw --master local[8]
     python -m cardlake plans.billing:bill_totals_job /data/raw --save /data/out/bill_totals
-    python -m cardlake plans.billing:card_bill /data/raw --set card=4210653349028689 --set month=201807
+    python -m cardlake plans.billing:card_bill /data/raw --set card=4000000000000001 --set month=201807
 
 JOB names a function ``module:function`` inside the package that takes
 (spark, source_dir) and returns a DataFrame; ``--set`` gives its further
