@@ -57,6 +57,33 @@ def test_jdbc_round_trip(spark, sf001):
     assert sorted(map(tuple, back.select(*df.columns).collect()), key=repr) == norm
 
 
+def test_failed_jdbc_load_keeps_the_old_table(spark):
+    url = "jdbc:derby:memory:cardlake_swap;create=true"
+    jdbc.write_table(spark.range(5), url, "NUMBERS")
+    broken = spark.range(1000).select(F.when(F.col("id") == 990, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        jdbc.write_table(broken, url, "NUMBERS", batch_size=10)
+    assert jdbc.read_table(spark, url, "NUMBERS").count() == 5
+    jdbc.write_table(spark.range(7), url, "NUMBERS")
+    assert jdbc.read_table(spark, url, "NUMBERS").count() == 7
+    tables = jdbc.read_table(spark, url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t")
+    assert [r[0] for r in tables.collect()] == ["NUMBERS"]
+
+
+def test_jdbc_ranges_hold_like_numbers_of_rows(spark):
+    url = "jdbc:derby:memory:cardlake_ranges;create=true"
+    # Most keys lie close together, a few very far off, and some are missing.
+    keys = spark.range(4000).select(F.when(F.col("id") % 100 == 7, None).when(F.col("id") < 3900, F.col("id"))
+                                    .otherwise(F.col("id") * 10**14).alias("K"), F.col("id").alias("V"))
+    jdbc.write_table(keys, url, "SPARSE")
+    back = jdbc.read_table(spark, url, "SPARSE", "K", 8, push_down_predicate=False)
+    sizes = sorted(r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]
+    assert sorted(r.V for r in back.collect()) == list(range(4000))
+    same = jdbc.even_ranges(spark.createDataFrame([(3,)] * 9, "K int"), "K", 4)
+    assert same == ["K <= 3 OR K IS NULL", "K > 3"]
+
+
 def test_http_fetch_records_every_status(spark, tmp_path):
     page = tmp_path / "page.json"
     page.write_text('[{"Application_ID": "A1"}]')
