@@ -4,6 +4,7 @@ The records and page bodies below are made up for the tests.
 """
 
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cardlake import schemas
 from cardlake.plans import transaction_loads
 from cardlake.sources import http_feed, jdbc
 from cardlake.sources.json_files import MalformedJsonFiles, read_json_array
+from cardlake.sources.page_source import WebPages, read_pages
 
 SCHEMA = "ID INT, NAME STRING, AT TIMESTAMP"
 
@@ -224,3 +226,19 @@ def test_each_source_folder_has_its_own_embedded_database(spark):
     from cardlake.plans.database import database_url
     assert database_url(spark, "/a") == database_url(spark, "/a/") != database_url(spark, "/b")
     assert database_url(spark, "/a", "jdbc:named") == "jdbc:named"
+
+
+def test_pages_as_a_data_source(spark, tmp_path):
+    for page in (1, 2, 4):
+        write(tmp_path / f"page-{page}.json", f'[{{"page": {page}}}]')
+    pages = read_pages(spark, (tmp_path / "page-").as_uri() + "{page}.json", last_page=4)
+    assert pages.rdd.getNumPartitions() == 4
+    got = {r.PAGE_URL[-6]: (r.HTTP_STATUS, r.BODY) for r in pages.collect()}
+    assert got == {"1": (200, '[{"page": 1}]'), "2": (200, '[{"page": 2}]'), "3": (0, None), "4": (200, '[{"page": 4}]')}
+    assert all(r.FETCHED_AT is not None for r in pages.collect())
+    url = (tmp_path / "page-2.json").as_uri()
+    named = spark.read.format(WebPages.name())
+    assert [r.BODY for r in named.option("urls", json.dumps([url, url])).load().collect()] == ['[{"page": 2}]'] * 2
+    assert spark.read.format(WebPages.name()).option("urls", "[]").load().count() == 0
+    with pytest.raises(Exception, match="name the pages"):
+        spark.read.format(WebPages.name()).load().collect()
