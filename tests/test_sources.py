@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake import schemas
-from cardlake.plans import transaction_loads
+from cardlake.plans import database, transaction_loads
 from cardlake.sources import http_feed, jdbc
 from cardlake.sources.json_files import MalformedJsonFiles, read_json_array
 from cardlake.sources.page_source import WebPages, read_pages
@@ -72,6 +72,20 @@ def test_failed_jdbc_load_keeps_the_old_table(spark):
     assert [r[0] for r in tables.collect()] == ["NUMBERS"]
 
 
+def test_differences_are_counted_in_pairs(spark):
+    source = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("", 2)], "s string, n int")
+    copy = spark.createDataFrame([("a", 1), ("b", None), (None, 2)], "s string, n int")
+    assert tuple(database.unmatched_rows(source, copy).first()) == (4, 3, 3)
+    assert tuple(database.unmatched_rows(source.limit(0), copy.limit(0)).first()) == (0, 0, 0)
+
+
+def test_published_tables_match(spark, sf001):
+    url = "jdbc:derby:memory:cardlake_published;create=true"
+    for _ in range(2):
+        rows = database.publish_warehouse_tables(spark, sf001, url).collect()
+        assert len(rows) == 4 and all(r.ok and r.source_rows == r.database_rows > 0 for r in rows)
+
+
 def test_jdbc_ranges_hold_like_numbers_of_rows(spark):
     url = "jdbc:derby:memory:cardlake_ranges;create=true"
     # Most keys lie close together, a few very far off, and some are missing.
