@@ -85,6 +85,20 @@ def test_zip_lookup_counts_each_branch_once(spark):
     assert [(r.REQUEST_ID, r.TRANSACTION_ID) for r in rows] == [(1, 11), (1, 10), (1, 10)]
 
 
+def test_zip_lookup_sorts_before_it_repeats_rows(spark):
+    _, branches, t = zip_setup(spark)
+    reqs = requests.checked_requests(spark.createDataFrame(
+        [(i, "zip_month", "02100", "7-2018", None, None, None, None, NOW) for i in range(50)], REQ))
+    found = lookups.newest_by_zip_month(reqs, branches, t)
+    got = {}
+    for row in found.collect():
+        got.setdefault(row.REQUEST_ID, []).append(row.TRANSACTION_ID)
+    assert got == {i: [11, 10, 10] for i in range(50)}
+    # Nothing is sorted or exchanged once the rows are repeated for each request.
+    above_join = found._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[0]
+    assert "Sort " not in above_join and "Exchange" not in above_join
+
+
 def test_range_lookup_bounds_and_order(spark):
     reqs, _, t = zip_setup(spark)
     rows = lookups.transactions_between_dates(reqs, t).collect()
