@@ -89,3 +89,10 @@ def test_repeated_requests_are_looked_up_once(spark, sf001):
     again = requests.withColumn("REQUEST_ID", F.col("REQUEST_ID") + 1_000_000)
     once = serving.report_rows(requests, *tables)
     assert serving.report_rows(requests.unionByName(again), *tables).count() == once.count() > 0
+
+
+def test_files_move_together(spark, warehouse):
+    warehouse.write_text(f"{warehouse.root}/a", "first")
+    warehouse.write_text(f"{warehouse.root}/b", "second")
+    warehouse.move_all((f"{warehouse.root}/{name}", f"{warehouse.root}/new {name}") for name in "ab")
+    assert [os.path.basename(f) for f in warehouse.files(f"{warehouse.root}/*")] == ["new a", "new b"]
