@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlake import schemas
 from cardlake.plans import serving
+from cardlake.sources import named_files
 
 
 def test_report_files_layout(spark, sf001, warehouse):
@@ -96,3 +97,10 @@ def test_files_move_together(spark, warehouse):
     warehouse.write_text(f"{warehouse.root}/b", "second")
     warehouse.move_all((f"{warehouse.root}/{name}", f"{warehouse.root}/new {name}") for name in "ab")
     assert [os.path.basename(f) for f in warehouse.files(f"{warehouse.root}/*")] == ["new a", "new b"]
+
+
+def test_report_files_have_no_checksum_files(spark, warehouse):
+    rows = spark.createDataFrame([("k1", 1), ("k2", 2)], "report_key string, v int")
+    folder = named_files.write_named_files(rows, "report_key", warehouse, "numbers", {"header": True})
+    names = {name for name in os.listdir(folder.replace("file:", "")) if "SUCCESS" not in name}
+    assert names == {"k1.csv", "k2.csv"}
