@@ -122,3 +122,20 @@ def test_ingest_resumes_after_new_files_arrive(spark, sf001, tmp_path, warehouse
     assert first < distinct_ids
     assert out.count() == distinct_ids
     assert out.groupBy("TRANSACTION_ID").count().where("count > 1").count() == 0
+
+
+def test_ingest_writes_months_without_sorting_them(spark, sf001, warehouse, monkeypatch):
+    name, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    start = transactions.start_transaction_ingest
+
+    def watched(*args, **options):
+        during.append(int(spark.conf.get(name)))
+        return start(*args, **options)
+
+    monkeypatch.setattr(transactions, "start_transaction_ingest", watched)
+    before = spark.conf.get(name, None)
+    out = transactions.stream_transaction_ingest(spark, sf001, warehouse)
+    months = spark.read.parquet(f"{sf001}/card_txn_raw.parquet").select("YEAR", "MONTH").distinct().count()
+    assert during[0] >= months and spark.conf.get(name, None) == before
+    expected = cleaning.transactions(spark, sf001).select("TRANSACTION_ID", "YEAR_MONTH").distinct()
+    assert out.select("TRANSACTION_ID", "YEAR_MONTH").exceptAll(expected).count() == 0 and out.count() == expected.count()
