@@ -139,3 +139,22 @@ def test_ingest_writes_months_without_sorting_them(spark, sf001, warehouse, monk
     assert during[0] >= months and spark.conf.get(name, None) == before
     expected = cleaning.transactions(spark, sf001).select("TRANSACTION_ID", "YEAR_MONTH").distinct()
     assert out.select("TRANSACTION_ID", "YEAR_MONTH").exceptAll(expected).count() == 0 and out.count() == expected.count()
+
+
+def test_daily_spend_adds_up_batches_without_state(spark, tmp_path, warehouse):
+    # made up for the test: one card's day spread over three files, with a copy, and amounts that are missing
+    schema = ("CREDIT_CARD_NO string, DAY int, MONTH int, YEAR int, CUST_SSN bigint, BRANCH_CODE bigint, "
+              "TRANSACTION_TYPE string, TRANSACTION_VALUE double, TRANSACTION_ID bigint")
+    folder = str(tmp_path / "card_txn_raw.parquet")
+    files = [[("4", 1, 10.25, 1), ("4", 2, None, 2)], [("4", 1, 30.5, 3), ("4", 1, 10.25, 1)], [("4", 1, None, 4), ("5", 1, -2.0, 5)]]
+    for rows in files:
+        full = [(card, day, 3, 2018, 1, 10, "Gas", value, i) for card, day, value, i in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(folder)
+    got = transactions.stream_card_daily_spend(spark, str(tmp_path), warehouse, max_files_per_trigger=1)
+    assert {(r.CREDIT_CARD_NO, r.TIMEID): (r.txn_count, r.total_value and float(r.total_value), r.max_value and float(r.max_value))
+            for r in got.collect()} == {("4", "20180301"): (3, 40.75, 30.5), ("4", "20180302"): (1, None, None),
+                                        ("5", "20180301"): (1, -2.0, -2.0)}
+    assert transactions.batch_sums(warehouse, transactions.CARD_DAILY_SPEND).count() > 1
+    again = transactions.start_aggregate(spark, warehouse, transactions.BILL_TOTALS)
+    again.awaitTermination()
+    assert again.lastProgress["stateOperators"] == []
